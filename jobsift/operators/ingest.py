@@ -159,3 +159,41 @@ def latest_copy(df: DataFrame, key: str, order_col: str, tie_col: str) -> DataFr
     """One row per ``key``: greatest ``order_col``, ties by greatest ``tie_col``."""
     w = Window.partitionBy(key).orderBy(F.col(order_col).desc(), F.col(tie_col).desc_nulls_last())
     return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+
+
+def ingest_into_store(store, raw_batch: DataFrame, now: str = schema.DEFAULT_NOW):
+    """Ingest one staged batch into a :class:`~jobsift.sources.store.PostingStore`.
+
+    The new rows are materialised, counted with the store (before writing)
+    and appended.  Returns the materialised rows and the report; running the
+    same batch again inserts nothing.
+    """
+    new_rows = ingest_batch(raw_batch, store.read(), now)
+    return store.ingest(new_rows, "ingest-batch")
+
+
+def backfill_store(store, raw: DataFrame, now: str = schema.DEFAULT_NOW):
+    """Ingest every staged batch into ``store`` in landing order.
+
+    The rows each batch adds are computed set-wise (:func:`backfill`) and
+    materialised once, partitioned by batch; then each batch's rows are
+    appended in landing order, so the store always reflects a prefix of the
+    batch sequence.  Returns the added rows (with ``batch_id``) and a list of
+    ``(batch_id, inserted, total)`` in landing order.
+    """
+    from jobsift.sources.store import materialize
+
+    added = materialize(store.spark, backfill(raw, store.read(), now), "backfill")
+    before = store.read().count()
+    counts = {r["batch_id"]: r["n"] for r in
+              added.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    order = [r["batch_id"] for r in
+             batch_order(raw).orderBy("first_landed", "batch_id").select("batch_id").collect()]
+    report, total = [], before
+    for batch_id in order:
+        inserted = counts.get(batch_id, 0)
+        if inserted:
+            store.append(added.filter(F.col("batch_id") == F.lit(batch_id)))
+        total += inserted
+        report.append((batch_id, inserted, total))
+    return added, report
