@@ -21,7 +21,7 @@ def crawl_plan(targets: DataFrame, base: str = schema.DEFAULT_SEARCH_BASE) -> Da
     usable = targets.filter(F.coalesce(F.col("enabled"), F.lit(False)) & (F.col("num_pages") >= 1))
     starts = F.sequence(F.lit(0), (F.col("num_pages") - 1) * PAGE_STEP, F.lit(PAGE_STEP))
     planned = usable.select("target_id", F.col("search_term").alias("category"), "search_location",
-                            F.explode(starts).cast("int").alias("start"))
+                            F.explode(starts).alias("start")).withColumn("start", F.col("start").cast("int"))
     url = F.concat(F.lit(base + "?q="), form_encode("category"), F.lit("&l="),
                    form_encode("search_location"), F.lit("&sort=date&start="), F.col("start").cast("string"))
     return planned.withColumn("url", url)
