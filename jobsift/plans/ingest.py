@@ -150,6 +150,20 @@ UNION ALL
 SELECT batch_id, job_ID, reason, timeScraped FROM reasons WHERE survivor AND reason IS NOT NULL
 """
 
+WRITE_STORE_PARQUET_SQL = f"""
+SELECT job_ID, job_title, company, location, job_link, salary, job_description, category, timeScraped
+FROM posting_store
+UNION ALL
+SELECT job_ID, job_title, company, location, job_link, salary, job_description, category, timeScraped
+FROM ({BATCH_BACKFILL_SQL}) b
+"""
+
+WRITE_POSTINGS_CSV_SQL = """
+SELECT job_ID, job_title, company, location, job_link, salary, job_description, category, timeScraped
+FROM raw_postings
+WHERE batch_id = (SELECT batch_id FROM raw_postings GROUP BY batch_id ORDER BY min(landed_at), batch_id LIMIT 1)
+"""
+
 REJECTION_COUNTS_SQL = f"""
 SELECT batch_id, reason, count(*) AS rejected FROM ({QUARANTINE_REJECTS_SQL}) q GROUP BY ALL
 """

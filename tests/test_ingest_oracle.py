@@ -72,3 +72,11 @@ def test_store_parquet_partitions_and_second_append(spark, sf001):
     base = read_table(spark, sf001, "posting_store")
     assert df.count() == base.count() + P.batch_backfill(spark, sf001).count()
     assert df.select("job_ID").distinct().count() == df.count()
+
+
+@pytest.mark.parametrize("query,sql", [(P.write_store_parquet, P.WRITE_STORE_PARQUET_SQL),
+                                       (P.write_postings_csv, P.WRITE_POSTINGS_CSV_SQL)],
+                         ids=["write_store_parquet", "write_postings_csv"])
+def test_written_tables_read_back(spark, odd, query, sql):
+    df = query(spark, odd)
+    assert_same_rows(spark_rows(df), duck_rows(duck(odd), sql, df.columns))

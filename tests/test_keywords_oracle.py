@@ -43,3 +43,10 @@ def test_inline_and_join_plans_agree(spark, request, which):
     a = K.extract_keywords(raw, lex, sw, key_cols=keys, plan="inline").select(*keys, "keywords")
     b = K.extract_keywords(raw, lex, sw, key_cols=keys, plan="join").select(*keys, "keywords")
     assert_same_rows(spark_rows(a), spark_rows(b))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_raw_description_keywords(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    df = P.raw_description_keywords(spark, data_dir)
+    assert_same_rows(spark_rows(df), duck_rows(duck(data_dir), P.RAW_DESCRIPTION_KEYWORDS_SQL, df.columns))
