@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions import keywords as kw
-from jobsift.sources.tables import bounded_row_count, checked_broadcast
+from jobsift.sources.tables import checked_broadcast
 
 # Largest dictionary (rows) embedded into a plan as a literal.  Spark's map
 # lookup is a linear scan, so big dictionaries go through joins instead.
@@ -56,38 +56,53 @@ def keep_nouns_adjectives(tagged: DataFrame) -> DataFrame:
 
 
 def _inline_dictionaries(lexicon: DataFrame, stopwords: DataFrame):
-    """Collect both dictionaries when each is within the inline limit."""
-    if bounded_row_count(lexicon, INLINE_DICTIONARY_LIMIT) is None:
+    """Collect both dictionaries when each is within the inline limit (one
+    bounded read each: at most limit + 1 rows reach the driver)."""
+    lex_rows = lexicon.select("word", "tag").limit(INLINE_DICTIONARY_LIMIT + 1).collect()
+    if len(lex_rows) > INLINE_DICTIONARY_LIMIT:
         return None
-    stops_df = load_stopwords(stopwords)
-    if bounded_row_count(stops_df, INLINE_DICTIONARY_LIMIT) is None:
+    stop_rows = load_stopwords(stopwords).limit(INLINE_DICTIONARY_LIMIT + 1).collect()
+    if len(stop_rows) > INLINE_DICTIONARY_LIMIT:
         return None
     lex = {}
-    for row in lexicon.select("word", "tag").collect():
+    for row in lex_rows:
         if row["word"] is not None and row["word"] not in lex:
             lex[row["word"]] = row["tag"]
-    stops = sorted(r["word"] for r in stops_df.collect())
-    return lex, stops
+    return lex, sorted(r["word"] for r in stop_rows)
 
 
 def keywords_expression(text: Column, lexicon: dict[str, str], stopwords: list[str]) -> Column:
-    """The keyword list of one description, with literal dictionaries."""
-    lex_map = None
-    if lexicon:
-        words = list(lexicon)
-        lex_map = F.map_from_arrays(F.lit(words), F.lit([lexicon[w] for w in words]))
+    """The keyword list of one description, with literal dictionaries.
+
+    Each token is lower-cased once (into a struct), and the tag rules are
+    reduced to the one decision that matters, keep or drop: a lexicon word is
+    kept when its tag starts with N or J, any other word unless it has no
+    ASCII letter or is a long ``-ly``/``-ed`` word.  Plain alphanumeric
+    tokens, the common case, skip the bracket, slash and scrub regexes.
+    """
+    keep_words = sorted(w for w, t in lexicon.items() if t is not None and t[:1] in ("N", "J"))
+    drop_words = sorted(w for w, t in lexicon.items() if not (t is not None and t[:1] in ("N", "J")))
     stop_arr = F.lit(stopwords) if stopwords else _empty_strings()
 
-    def lookup(t: Column) -> Column:
-        if lex_map is None:
-            return F.lit(None).cast("string")
-        return F.try_element_at(lex_map, F.lower(t))
+    def in_list(words: list[str], w: Column) -> Column:
+        return F.array_contains(F.lit(words), w) if words else F.lit(False)
+
+    def keep(s: Column) -> Column:
+        w = s["w"]
+        rule_keep = ~((F.length(w) > 4) & (w.endswith("ly") | w.endswith("ed")))
+        by_rules = F.when(in_list(drop_words, w), F.lit(False)).otherwise(rule_keep)
+        return w.rlike("[a-zA-Z]") & (in_list(keep_words, w) | by_rules)
 
     def is_stop(w: Column) -> Column:
         return F.array_contains(stop_arr, w)
 
-    kept = F.filter(kw.tokens(text), lambda t: kw.is_noun_or_adjective(kw.tag_token(t, lookup(t))))
-    return F.flatten(F.transform(kept, lambda t: kw.token_keywords(t, is_stop)))
+    def words(s: Column) -> Column:
+        t, w = s["t"], s["w"]
+        plain = F.when(is_stop(w), _empty_strings()).otherwise(F.array(w))
+        return F.when(t.rlike("^[a-zA-Z0-9]+$"), plain).otherwise(kw.token_keywords(t, is_stop))
+
+    tagged = F.transform(kw.tokens(text), lambda t: F.struct(t.alias("t"), F.lower(t).alias("w")))
+    return F.flatten(F.transform(F.filter(tagged, keep), words))
 
 
 def _keywords_by_join(postings: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
