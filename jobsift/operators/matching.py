@@ -244,21 +244,24 @@ def best_matches(requests: DataFrame, store: DataFrame, decoded: DataFrame,
     exactly, without pairing the resume with the whole category.
     """
     subs = (requests.select("resume_id", "category").where(F.col("category").isNotNull()).distinct()
-            .join(decoded.filter(F.col("error").isNull()).select("resume_id", "resume_text"), "resume_id"))
+            .join(decoded.filter(F.col("error").isNull()).select("resume_id", "resume_text"), "resume_id")
+            .checkpoint())
     wanted = subs.select("category").distinct()
     postings = store.join(wanted, "category", "left_semi").select("job_ID", "category", "timeScraped",
                                                                   "job_description")
-    with_kw = extract_keywords(postings, lexicon, stopwords).select(
-        "job_ID", "category", "timeScraped", "n_keywords",
-        F.transform("keywords", lambda x: F.lower(x)).alias("kw"))
-    base = with_kw.select(
-        "job_ID", "category", "timeScraped", "n_keywords",
-        F.size(F.filter("kw", lambda x: x == "")).alias("n_empty"))
-    occ = (with_kw.select("job_ID", "category", F.explode("kw").alias("keyword"))
-           .filter(F.col("keyword") != "")
-           .groupBy("job_ID", "category", "keyword").agg(F.count(F.lit(1)).alias("cnt")))
+    # One pass over the postings: occurrence counts per (posting, lower-cased
+    # keyword); postings without keywords keep one row with a NULL keyword.
+    occ_all = (extract_keywords(postings, lexicon, stopwords)
+               .select("job_ID", "category", "timeScraped",
+                       F.explode_outer(F.transform("keywords", lambda x: F.lower(x))).alias("keyword"))
+               .groupBy("job_ID", "category", "timeScraped", "keyword").agg(F.count(F.lit(1)).alias("cnt"))
+               .checkpoint())
+    base = occ_all.groupBy("job_ID", "category", "timeScraped").agg(
+        F.sum(F.when(F.col("keyword").isNotNull(), F.col("cnt")).otherwise(0)).alias("n_keywords"),
+        F.sum(F.when(F.col("keyword") == "", F.col("cnt")).otherwise(0)).alias("n_empty"))
+    occ = occ_all.filter(F.col("keyword") != "").select("job_ID", "category", "keyword", "cnt")
     vocab = occ.select("keyword").distinct()
-    max_len = vocab.agg(F.max(F.length("keyword")).alias("m")).collect()[0]["m"] or 1
+    max_len = occ.agg(F.max(F.length("keyword")).alias("m")).collect()[0]["m"] or 1
 
     words = (subs.select("resume_id", F.explode(F.split("resume_text", _RESUME_WORD_SPLIT)).alias("word"))
              .filter(F.col("word") != "").distinct())
