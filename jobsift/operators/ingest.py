@@ -100,7 +100,12 @@ def quarantine_rejects(raw: DataFrame, store: DataFrame, now: str = schema.DEFAU
                .withColumn("_raw_time", F.col("timeScraped"))
                .transform(lambda d: cleaning.default_timestamp(d, now)))
     stored_ids = store.select(F.col("job_ID").alias("_stored_id")).distinct()
-    checked = cleaned.join(stored_ids, F.col("job_ID") == F.col("_stored_id"), "left")
+    # Rows without an id can never match the store; keeping them out of the
+    # join stops a large NULL-id group from landing in one shuffle partition.
+    with_id = cleaned.filter(F.col("job_ID").isNotNull()) \
+        .join(stored_ids, F.col("job_ID") == F.col("_stored_id"), "left")
+    without_id = cleaned.filter(F.col("job_ID").isNull()).withColumn("_stored_id", F.lit(None).cast("string"))
+    checked = with_id.unionByName(without_id)
     raw_missing = cleaning.missing_required()
     reason = (F.when(raw_missing, F.lit("missing_field"))
               .when(F.col("timeScraped").isNull(), F.lit("bad_time"))

@@ -70,6 +70,19 @@ def latest_postings(store: DataFrame, category: str | None, k: int | None = 10)
     return ranked.select("rank", *schema.POSTING_COLUMNS)
 
 
+def newest_candidates(store: DataFrame, k: int | None = 10) -> DataFrame:
+    """Full store rows of each category's k newest postings, with ``rank``.
+
+    The top-k runs on a narrow projection (id, category, time), so wide rows
+    with descriptions are never sorted; the winners' rows are then fetched
+    with a broadcast join when the winner set passed its size check.
+    """
+    top = latest_postings_all(store.select("job_ID", "category", "timeScraped"), k).select("job_ID", "rank")
+    if k is not None and bounded_row_count(top, CANDIDATE_BROADCAST_ROWS) is not None:
+        top = F.broadcast(top)
+    return store.join(top, "job_ID")
+
+
 def _attach_candidates(left: DataFrame, candidates: DataFrame) -> DataFrame:
     """Equi-join on category; the candidate side is broadcast after a size check."""
     if bounded_row_count(candidates, CANDIDATE_BROADCAST_ROWS) is not None:
@@ -100,7 +113,7 @@ def scored_candidates(requests: DataFrame, store: DataFrame, decoded: DataFrame,
     with the category's k newest postings and scored."""
     subs = (requests.select("resume_id", "category").distinct()
             .join(decoded.filter(F.col("error").isNull()).select("resume_id", "resume_text"), "resume_id"))
-    candidates = extract_keywords(latest_postings_all(store, k), lexicon, stopwords)
+    candidates = extract_keywords(newest_candidates(store, k), lexicon, stopwords)
     pairs = _attach_candidates(subs, candidates)
     return pairs.withColumns(score_columns(F.col("keywords"), F.col("resume_text")))
 
@@ -127,7 +140,7 @@ def check_resume(requests: DataFrame, store: DataFrame, decoded: DataFrame,
     scores.  A missing or unreadable resume keeps its rows with a NULL score
     and a non-NULL ``error``.
     """
-    candidates = extract_keywords(latest_postings_all(store, k), lexicon, stopwords)
+    candidates = extract_keywords(newest_candidates(store, k), lexicon, stopwords)
     req = requests.select("request_id", "resume_id", "category")
     resumes = decoded.select("resume_id", "resume_text", F.col("error").alias("_decode_error"),
                              F.lit(True).alias("_known"))
