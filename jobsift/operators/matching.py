@@ -75,17 +75,24 @@ def newest_candidates(store: DataFrame, k: int | None = 10) -> DataFrame:
 
     The top-k runs on a narrow projection (id, category, time), so wide rows
     with descriptions are never sorted; the winners' rows are then fetched
-    with a broadcast join when the winner set passed its size check.
+    with a broadcast join when the winner set passed its size check.  The
+    result carries that check as ``small`` metadata for later joins.
     """
     top = latest_postings_all(store.select("job_ID", "category", "timeScraped"), k).select("job_ID", "rank")
-    if k is not None and bounded_row_count(top, CANDIDATE_BROADCAST_ROWS) is not None:
-        top = F.broadcast(top)
-    return store.join(top, "job_ID")
+    small = k is not None and bounded_row_count(top, CANDIDATE_BROADCAST_ROWS) is not None
+    out = store.join(F.broadcast(top) if small else top, "job_ID")
+    return out.withMetadata("rank", {"size_checked": small})
+
+
+def _is_size_checked(candidates: DataFrame) -> bool:
+    field = next((f for f in candidates.schema.fields if f.name == "rank"), None)
+    return bool(field is not None and field.metadata.get("size_checked"))
 
 
 def _attach_candidates(left: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Equi-join on category; the candidate side is broadcast after a size check."""
-    if bounded_row_count(candidates, CANDIDATE_BROADCAST_ROWS) is not None:
+    """Equi-join on category; the candidate side is broadcast after a size
+    check (skipped when the candidates come from an already checked top-k)."""
+    if _is_size_checked(candidates) or bounded_row_count(candidates, CANDIDATE_BROADCAST_ROWS) is not None:
         candidates = F.broadcast(candidates)
     return left.join(candidates, "category")
 

@@ -84,7 +84,9 @@ def shingle_sets(postings: DataFrame, size: int = 3) -> DataFrame:
     text = F.regexp_replace("job_description", f"^{_WS}|{_WS}$", "")
     words = F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, _WS))
     with_words = postings.select("job_ID", "category", words.alias("_w")).filter(F.size("_w") >= size)
-    shingles = F.transform(F.sequence(F.lit(0), F.size("_w") - size),
+    # The bound keeps the expression safe wherever the optimizer evaluates it
+    # relative to the size filter.
+    shingles = F.transform(F.sequence(F.lit(0), F.greatest(F.size("_w") - size, F.lit(0))),
                            lambda i: F.array_join(F.slice("_w", i + 1, size), " "))
     return with_words.select("job_ID", "category", F.array_sort(F.array_distinct(shingles)).alias("shingles"))
 
@@ -101,15 +103,16 @@ def near_duplicate_pairs(postings: DataFrame, bands: int = 10, rows: int = 5,
     # Postings with identical shingle sets form one group (similarity 1).
     groups = sets.groupBy("category", "shingles").agg(F.collect_list("job_ID").alias("members"))
     groups = groups.withColumn("gid", F.xxhash64("category", "shingles"))
-    hashed = F.transform("shingles", lambda s: F.xxhash64(s))
+    # MinHash: explode each group's shingles once and take, per hash seed j,
+    # the minimum of xxhash64(shingle hash, j); a hash aggregate over fixed-
+    # width longs, partially aggregated before the shuffle.
     n_hash = bands * rows
-    sig = F.transform(F.sequence(F.lit(0), F.lit(n_hash - 1)),
-                      lambda j: F.array_min(F.transform(hashed, lambda h: F.xxhash64(h, j))))
-    signed = groups.select("category", "gid", sig.alias("sig"))
-    band_keys = signed.select(
-        "category", "gid",
-        F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                                 lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))).alias("band", "bkey"))
+    exploded = (groups.select("gid", "category", F.explode("shingles").alias("s"))
+                .select("gid", "category", F.xxhash64("s").alias("h")))
+    signed = exploded.groupBy("gid", "category").agg(
+        *[F.min(F.xxhash64("h", F.lit(j))).alias(f"m{j}") for j in range(n_hash)])
+    band_hashes = F.array(*[F.xxhash64(*[F.col(f"m{b * rows + i}") for i in range(rows)]) for b in range(bands)])
+    band_keys = signed.select("category", "gid", F.posexplode(band_hashes).alias("band", "bkey"))
     a, b = band_keys.alias("a"), band_keys.alias("b")
     candidates = (a.join(b, (F.col("a.category") == F.col("b.category")) & (F.col("a.band") == F.col("b.band"))
                          & (F.col("a.bkey") == F.col("b.bkey")) & (F.col("a.gid") < F.col("b.gid")))
