@@ -84,10 +84,13 @@ def shingle_sets(postings: DataFrame, size: int = 3) -> DataFrame:
     text = F.regexp_replace("job_description", f"^{_WS}|{_WS}$", "")
     words = F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, _WS))
     with_words = postings.select("job_ID", "category", words.alias("_w")).filter(F.size("_w") >= size)
-    # The bound keeps the expression safe wherever the optimizer evaluates it
-    # relative to the size filter.
-    shingles = F.transform(F.sequence(F.lit(0), F.greatest(F.size("_w") - size, F.lit(0))),
-                           lambda i: F.array_join(F.slice("_w", i + 1, size), " "))
+    # Shingle i joins words i..i+size-1: zip `size` shifted slices of the word
+    # array.  The array is referenced only outside lambdas, so it is never
+    # recomputed per shingle.
+    n = F.size("_w") - size + 1
+    shifted = [F.slice("_w", offset + 1, F.greatest(n, F.lit(1))) for offset in range(size)]
+    zipped = F.arrays_zip(*shifted)
+    shingles = F.transform(zipped, lambda z: F.concat_ws(" ", *[z[str(i)] for i in range(size)]))
     return with_words.select("job_ID", "category", F.array_sort(F.array_distinct(shingles)).alias("shingles"))
 
 
@@ -102,7 +105,9 @@ def near_duplicate_pairs(postings: DataFrame, bands: int = 10, rows: int = 5,
     sets = shingle_sets(postings)
     # Postings with identical shingle sets form one group (similarity 1).
     groups = sets.groupBy("category", "shingles").agg(F.collect_list("job_ID").alias("members"))
-    groups = groups.withColumn("gid", F.xxhash64("category", "shingles"))
+    # Checkpointed: the groups feed signatures, verification and the
+    # within-group pairs, and shingling is the expensive step.
+    groups = groups.withColumn("gid", F.xxhash64("category", "shingles")).checkpoint()
     # MinHash: explode each group's shingles once and take, per hash seed j,
     # the minimum of xxhash64(shingle hash, j); a hash aggregate over fixed-
     # width longs, partially aggregated before the shuffle.

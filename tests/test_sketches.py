@@ -72,3 +72,43 @@ def test_near_duplicates_against_all_pairs(spark, request, which):
     high = [p for p, s in exact.items() if s >= 0.9]
     if high:
         assert sum(p in got for p in high) >= 0.95 * len(high)
+
+
+def test_near_duplicates_on_planted_copies(spark):
+    # Descriptions made up for the test: random word texts, some copied with
+    # a few words changed, one copied exactly, one copy in another category.
+    import random
+
+    rnd = random.Random(7)
+    vocab = [f"w{i}" for i in range(400)]
+    rows = []
+    for i in range(40):
+        words = [rnd.choice(vocab) for _ in range(120)]
+        rows.append((f"job_{i:03d}", "data engineer", " ".join(words)))
+        if i % 4 == 0:
+            edited = list(words)
+            edited[rnd.randrange(120)] = "changed"
+            rows.append((f"job_{i:03d}b", "data engineer", " ".join(edited)))
+        if i % 10 == 0:
+            rows.append((f"job_{i:03d}c", "data engineer", " ".join(words)))
+            rows.append((f"job_{i:03d}d", "data scientist", " ".join(words)))
+    rows.append(("job_short", "data engineer", "two words"))
+    df = spark.createDataFrame(rows, "job_ID string, category string, job_description string")
+    from jobsift.operators.sketches import near_duplicate_pairs
+
+    got = {(r.job_ID_a, r.job_ID_b): r.similarity for r in near_duplicate_pairs(df).collect()}
+    by_cat = collections.defaultdict(list)
+    for job_id, cat, text in rows:
+        s = _shingles(text)
+        if s is not None:
+            by_cat[cat].append((job_id, s))
+    exact = {}
+    for items in by_cat.values():
+        for (ia, sa), (ib, sb) in itertools.combinations(sorted(items), 2):
+            exact[(ia, ib)] = len(sa & sb) / len(sa | sb)
+    high = [p for p, s in exact.items() if s >= 0.9]
+    assert len(high) >= 10
+    assert sum(p in got for p in high) >= 0.95 * len(high)
+    for pair, sim in got.items():
+        assert sim >= 0.6 and abs(sim - exact[pair]) < 1e-12
+    assert not any(a.endswith("d") or b.endswith("d") for a, b in got)
