@@ -80,3 +80,15 @@ def test_store_parquet_partitions_and_second_append(spark, sf001):
 def test_written_tables_read_back(spark, odd, query, sql):
     df = query(spark, odd)
     assert_same_rows(spark_rows(df), duck_rows(duck(odd), sql, df.columns))
+
+
+def test_backfill_appends_batch_by_batch_or_chunked_alike(spark, odd):
+    raw = read_table(spark, odd, "raw_postings")
+    base = read_table(spark, odd, "posting_store")
+    results = []
+    for rows_per_append in (1, 1_000_000):
+        store = PostingStore(spark, work_path(spark, "chunk-store"), base=base)
+        _added, report = ingest.backfill_store(store, raw, rows_per_append=rows_per_append)
+        results.append((sorted(map(repr, store.read(with_batch=True).collect())), report))
+    assert results[0] == results[1]
+    assert results[0][1][-1][2] == len(results[0][0])
