@@ -30,11 +30,15 @@ from jobsift.sources.tables import bounded_row_count
 CANDIDATE_BROADCAST_ROWS = 200_000
 
 
-def filter_category(store: DataFrame, category: str | None) -> DataFrame:
-    """Store rows whose category equals ``category`` exactly (a literal value,
-    never SQL text); NULL selects nothing."""
+def filter_category(store: DataFrame, category: str | None, ignore_case: bool = False) -> DataFrame:
+    """Store rows whose category equals ``category`` (a literal value, never
+    SQL text); NULL selects nothing.  Exact by default; ``ignore_case``
+    compares under the ``UTF8_LCASE`` collation, as a case-insensitive
+    database would."""
     if category is None:
         return store.limit(0)
+    if ignore_case:
+        return store.filter(F.collate(F.col("category"), "UTF8_LCASE") == F.lit(category))
     return store.filter(F.col("category") == F.lit(category))
 
 

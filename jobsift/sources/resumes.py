@@ -106,6 +106,23 @@ def decode_pdf_text(data: bytes) -> str:
     return " ".join(pieces)
 
 
+def pypdf_text(data: bytes) -> str:
+    """Text of every page through ``pypdf`` (used when it is installed)."""
+    import io
+
+    import pypdf
+
+    reader = pypdf.PdfReader(io.BytesIO(data))
+    return "\n".join(page.extract_text() or "" for page in reader.pages)
+
+
+def default_decoder():
+    """``pypdf`` when it is installed, else the built-in operator reader."""
+    import importlib.util
+
+    return pypdf_text if importlib.util.find_spec("pypdf") is not None else decode_pdf_text
+
+
 def resume_error(content) -> str | None:
     """Reason a file cannot even be decoded (missing or empty), else None."""
     if content is None:
@@ -115,7 +132,7 @@ def resume_error(content) -> str | None:
     return None
 
 
-def _decoder_fn(decoder: Callable[[bytes], str]):
+def _decoder_fn(decoder: Callable[[bytes], str], strict: bool = False):
     def decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             texts, errors = [], []
@@ -131,14 +148,19 @@ def _decoder_fn(decoder: Callable[[bytes], str]):
                 else:
                     texts.append(None)
                     errors.append(reason)
+                if strict and reason is not None:
+                    raise UnreadableResume(reason)
             yield pd.DataFrame({"resume_id": pdf["resume_id"], "resume_text": texts, "error": errors})
     return decode_batches
 
 
-def resume_text(resumes: DataFrame, decoder: Callable[[bytes], str] = decode_pdf_text) -> DataFrame:
+def resume_text(resumes: DataFrame, decoder: Callable[[bytes], str] | None = None,
+                strict: bool = False) -> DataFrame:
     """One row per resume: ``resume_id``, lower-cased ``resume_text`` and
-    ``error`` (NULL when the file decoded)."""
-    return resumes.select("resume_id", "content").mapInPandas(_decoder_fn(decoder), DECODED_SCHEMA)
+    ``error`` (NULL when the file decoded).  ``strict`` fails the job on the
+    first unreadable file instead of reporting it."""
+    fn = _decoder_fn(decoder or default_decoder(), strict)
+    return resumes.select("resume_id", "content").mapInPandas(fn, DECODED_SCHEMA)
 
 
 def reject_empty_resumes(resumes: DataFrame) -> DataFrame:

@@ -91,3 +91,13 @@ def test_partitioning_changes_no_result(spark, odd):
     a = cleaning.clean_postings(raw)
     b = cleaning.clean_postings(raw.repartition(7))
     assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+
+
+def test_category_filter_exact_or_case_insensitive(spark):
+    rows = [("a", "data engineer"), ("b", "Data Engineer"), ("c", " data engineer"), ("d", "data scientist")]
+    store = spark.createDataFrame(rows, "job_ID string, category string")
+    exact = {r.job_ID for r in matching.filter_category(store, "data engineer").collect()}
+    folded = {r.job_ID for r in matching.filter_category(store, "DATA engineer", ignore_case=True).collect()}
+    injected = matching.filter_category(store, "x' OR '1'='1").count()
+    assert exact == {"a"} and folded == {"a", "b"} and injected == 0
+    assert matching.filter_category(store, None).count() == 0

@@ -36,3 +36,11 @@ def test_unreadable_files_give_errors(spark):
     assert got[5] == ("data engineer", None)
     flagged = {r.resume_id: r.reason for r in R.reject_empty_resumes(df).collect()}
     assert flagged == {1: "missing", 2: "empty"}
+
+
+def test_strict_mode_fails_the_job(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1, b"not a pdf")], "resume_id long, content binary")
+    with pytest.raises(Exception):
+        R.resume_text(df, strict=True).collect()
