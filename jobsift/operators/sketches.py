@@ -9,8 +9,9 @@
   total.
 * Near duplicates: MinHash signatures of 3-word shingle sets with LSH
   banding give candidate pairs; exact Jaccard similarity is computed for the
-  candidates.  Postings with identical shingle sets are grouped first, so
-  banding and verification work on distinct sets only.
+  candidates.  Postings with identical shingle sets share one set id, so
+  banding and verification work on distinct sets only; pairs are produced
+  by joins on the (set id, posting) membership table.
 """
 
 from __future__ import annotations
@@ -103,11 +104,15 @@ def near_duplicate_pairs(postings: DataFrame, bands: int = 10, rows: int = 5,
     candidate with probability above 0.9998.
     """
     sets = shingle_sets(postings)
-    # Postings with identical shingle sets form one group (similarity 1).
-    groups = sets.groupBy("category", "shingles").agg(F.collect_list("job_ID").alias("members"))
-    # Checkpointed: the groups feed signatures, verification and the
-    # within-group pairs, and shingling is the expensive step.
-    groups = groups.withColumn("gid", F.xxhash64("category", "shingles")).checkpoint()
+    # Postings with identical shingle sets form one group (similarity 1),
+    # identified by a SHA-256 of category and set.  Membership stays a table
+    # of (gid, job_ID): no group is ever collected into one row.
+    gid = F.sha2(F.concat_ws("\u0001", F.col("category"), F.array_join("shingles", "\u0002")), 256)
+    keyed = sets.withColumn("gid", gid)
+    members = keyed.select("gid", "category", "job_ID")
+    # Checkpointed: the distinct sets feed signatures and verification, and
+    # shingling is the expensive step.
+    groups = keyed.select("gid", "category", "shingles").dropDuplicates(["gid"]).checkpoint()
     # MinHash: explode each group's shingles once and take, per hash seed j,
     # the minimum of xxhash64(shingle hash, j); a hash aggregate over fixed-
     # width longs, partially aggregated before the shuffle.
@@ -124,19 +129,20 @@ def near_duplicate_pairs(postings: DataFrame, bands: int = 10, rows: int = 5,
                   .select(F.col("a.category").alias("category"), F.col("a.gid").alias("gid_a"),
                           F.col("b.gid").alias("gid_b"))
                   .distinct())
-    ga = groups.select(F.col("gid").alias("gid_a"), F.col("shingles").alias("sa"), F.col("members").alias("ma"))
-    gb = groups.select(F.col("gid").alias("gid_b"), F.col("shingles").alias("sb"), F.col("members").alias("mb"))
+    ga = groups.select(F.col("gid").alias("gid_a"), F.col("shingles").alias("sa"))
+    gb = groups.select(F.col("gid").alias("gid_b"), F.col("shingles").alias("sb"))
     inter = F.size(F.array_intersect("sa", "sb"))
     sim = inter / (F.size("sa") + F.size("sb") - inter)
     verified = (candidates.join(ga, "gid_a").join(gb, "gid_b")
-                .select("category", "ma", "mb", sim.cast("double").alias("similarity"))
+                .select("category", "gid_a", "gid_b", sim.cast("double").alias("similarity"))
                 .filter(F.col("similarity") >= F.lit(min_similarity)))
-    across = (verified.select("category", "similarity", F.explode("ma").alias("x"), "mb")
-              .select("category", "similarity", "x", F.explode("mb").alias("y")))
-    within = (groups.filter(F.size("members") > 1)
-              .select("category", F.lit(1.0).alias("similarity"), F.explode("members").alias("x"), "members")
-              .select("category", "similarity", "x", F.explode("members").alias("y"))
-              .filter(F.col("x") < F.col("y")))
+    ma = members.select(F.col("gid").alias("gid_a"), F.col("job_ID").alias("x"))
+    mb = members.select(F.col("gid").alias("gid_b"), F.col("job_ID").alias("y"))
+    across = verified.join(ma, "gid_a").join(mb, "gid_b").select("category", "similarity", "x", "y")
+    within = (ma.join(mb, F.col("gid_a") == F.col("gid_b"))
+              .filter(F.col("x") < F.col("y"))
+              .join(groups.select(F.col("gid").alias("gid_a"), "category"), "gid_a")
+              .select("category", F.lit(1.0).alias("similarity"), "x", "y"))
     pairs = across.unionByName(within)
     return pairs.select(F.least("x", "y").alias("job_ID_a"), F.greatest("x", "y").alias("job_ID_b"),
                         "category", "similarity")
