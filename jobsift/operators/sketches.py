@@ -108,16 +108,16 @@ def near_duplicate_pairs(postings: DataFrame, bands: int = 10, rows: int = 5,
     # identified by a SHA-256 of category and set.  Membership stays a table
     # of (gid, job_ID): no group is ever collected into one row.
     gid = F.sha2(F.concat_ws("\u0001", F.col("category"), F.array_join("shingles", "\u0002")), 256)
-    keyed = sets.withColumn("gid", gid)
+    # Checkpointed: shingling is the expensive step and the keyed sets feed
+    # the signatures, the membership table and the verification lookups.
+    keyed = sets.withColumn("gid", gid).checkpoint()
     members = keyed.select("gid", "category", "job_ID")
-    # Checkpointed: the distinct sets feed signatures and verification, and
-    # shingling is the expensive step.
-    groups = keyed.select("gid", "category", "shingles").dropDuplicates(["gid"]).checkpoint()
-    # MinHash: explode each group's shingles once and take, per hash seed j,
-    # the minimum of xxhash64(shingle hash, j); a hash aggregate over fixed-
-    # width longs, partially aggregated before the shuffle.
+    # MinHash: explode the shingles once and take, per hash seed j, the
+    # minimum of xxhash64(shingle hash, j); a hash aggregate over fixed-width
+    # longs, partially aggregated before the shuffle.  Postings sharing a set
+    # give identical minima, so no deduplication is needed here.
     n_hash = bands * rows
-    exploded = (groups.select("gid", "category", F.explode("shingles").alias("s"))
+    exploded = (keyed.select("gid", "category", F.explode("shingles").alias("s"))
                 .select("gid", "category", F.xxhash64("s").alias("h")))
     signed = exploded.groupBy("gid", "category").agg(
         *[F.min(F.xxhash64("h", F.lit(j))).alias(f"m{j}") for j in range(n_hash)])
@@ -129,8 +129,12 @@ def near_duplicate_pairs(postings: DataFrame, bands: int = 10, rows: int = 5,
                   .select(F.col("a.category").alias("category"), F.col("a.gid").alias("gid_a"),
                           F.col("b.gid").alias("gid_b"))
                   .distinct())
-    ga = groups.select(F.col("gid").alias("gid_a"), F.col("shingles").alias("sa"))
-    gb = groups.select(F.col("gid").alias("gid_b"), F.col("shingles").alias("sb"))
+    # Shingle sets of candidate groups only, one row per set id.
+    wanted = (candidates.select(F.col("gid_a").alias("gid"))
+              .unionByName(candidates.select(F.col("gid_b").alias("gid"))).distinct())
+    cand_sets = keyed.join(wanted, "gid", "left_semi").select("gid", "shingles").dropDuplicates(["gid"])
+    ga = cand_sets.select(F.col("gid").alias("gid_a"), F.col("shingles").alias("sa"))
+    gb = cand_sets.select(F.col("gid").alias("gid_b"), F.col("shingles").alias("sb"))
     inter = F.size(F.array_intersect("sa", "sb"))
     sim = inter / (F.size("sa") + F.size("sb") - inter)
     verified = (candidates.join(ga, "gid_a").join(gb, "gid_b")
@@ -139,9 +143,9 @@ def near_duplicate_pairs(postings: DataFrame, bands: int = 10, rows: int = 5,
     ma = members.select(F.col("gid").alias("gid_a"), F.col("job_ID").alias("x"))
     mb = members.select(F.col("gid").alias("gid_b"), F.col("job_ID").alias("y"))
     across = verified.join(ma, "gid_a").join(mb, "gid_b").select("category", "similarity", "x", "y")
-    within = (ma.join(mb, F.col("gid_a") == F.col("gid_b"))
-              .filter(F.col("x") < F.col("y"))
-              .join(groups.select(F.col("gid").alias("gid_a"), "category"), "gid_a")
+    mx = members.select("gid", "category", F.col("job_ID").alias("x"))
+    my = members.select(F.col("gid").alias("gid_y"), F.col("job_ID").alias("y"))
+    within = (mx.join(my, F.col("gid") == F.col("gid_y")).filter(F.col("x") < F.col("y"))
               .select("category", F.lit(1.0).alias("similarity"), "x", "y"))
     pairs = across.unionByName(within)
     return pairs.select(F.least("x", "y").alias("job_ID_a"), F.greatest("x", "y").alias("job_ID_b"),
