@@ -83,6 +83,10 @@ def newest_candidates(store: DataFrame, k: int | None = 10) -> DataFrame:
     result carries that check as ``small`` metadata for later joins.
     """
     top = latest_postings_all(store.select("job_ID", "category", "timeScraped"), k).select("job_ID", "rank")
+    if k is not None:
+        # k rows per category: checkpoint so the store is ranked once, not
+        # again for the size check and the join.
+        top = top.checkpoint()
     small = k is not None and bounded_row_count(top, CANDIDATE_BROADCAST_ROWS) is not None
     out = store.join(F.broadcast(top) if small else top, "job_ID")
     return out.withMetadata("rank", {"size_checked": small})
