@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from jobsift import schema
 from jobsift.functions.text import absolute_link, format_percentage
 from jobsift.operators.keywords import extract_keywords
+from jobsift.session import reliable_checkpoint
 from jobsift.sources.tables import bounded_row_count
 
 # Candidate sets up to this many rows are broadcast to the requests.
@@ -86,7 +87,7 @@ def newest_candidates(store: DataFrame, k: int | None = 10) -> DataFrame:
     if k is not None:
         # k rows per category: checkpoint so the store is ranked once, not
         # again for the size check and the join.
-        top = top.checkpoint()
+        top = reliable_checkpoint(top)
     small = k is not None and bounded_row_count(top, CANDIDATE_BROADCAST_ROWS) is not None
     out = store.join(F.broadcast(top) if small else top, "job_ID")
     return out.withMetadata("rank", {"size_checked": small})
@@ -272,8 +273,8 @@ def best_matches(requests: DataFrame, store: DataFrame, decoded: DataFrame,
     exactly, without pairing the resume with the whole category.
     """
     subs = (requests.select("resume_id", "category").where(F.col("category").isNotNull()).distinct()
-            .join(decoded.filter(F.col("error").isNull()).select("resume_id", "resume_text"), "resume_id")
-            .checkpoint())
+            .join(decoded.filter(F.col("error").isNull()).select("resume_id", "resume_text"), "resume_id"))
+    subs = reliable_checkpoint(subs)
     wanted = subs.select("category").distinct()
     postings = store.join(wanted, "category", "left_semi").select("job_ID", "category", "timeScraped",
                                                                   "job_description")
@@ -282,8 +283,8 @@ def best_matches(requests: DataFrame, store: DataFrame, decoded: DataFrame,
     occ_all = (extract_keywords(postings, lexicon, stopwords)
                .select("job_ID", "category", "timeScraped",
                        F.explode_outer(F.transform("keywords", lambda x: F.lower(x))).alias("keyword"))
-               .groupBy("job_ID", "category", "timeScraped", "keyword").agg(F.count(F.lit(1)).alias("cnt"))
-               .checkpoint())
+               .groupBy("job_ID", "category", "timeScraped", "keyword").agg(F.count(F.lit(1)).alias("cnt")))
+    occ_all = reliable_checkpoint(occ_all)
     base = occ_all.groupBy("job_ID", "category", "timeScraped").agg(
         F.sum(F.when(F.col("keyword").isNotNull(), F.col("cnt")).otherwise(0)).alias("n_keywords"),
         F.sum(F.when(F.col("keyword") == "", F.col("cnt")).otherwise(0)).alias("n_empty"))

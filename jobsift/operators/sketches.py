@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsift.session import reliable_checkpoint
+
 MG_CAPACITY = 2_000
 
 
@@ -110,7 +112,7 @@ def near_duplicate_pairs(postings: DataFrame, bands: int = 10, rows: int = 5,
     gid = F.sha2(F.concat_ws("\u0001", F.col("category"), F.array_join("shingles", "\u0002")), 256)
     # Checkpointed: shingling is the expensive step and the keyed sets feed
     # the signatures, the membership table and the verification lookups.
-    keyed = sets.withColumn("gid", gid).checkpoint()
+    keyed = reliable_checkpoint(sets.withColumn("gid", gid))
     members = keyed.select("gid", "category", "job_ID")
     # MinHash: explode the shingles once and take, per hash seed j, the
     # minimum of xxhash64(shingle hash, j); a hash aggregate over fixed-width

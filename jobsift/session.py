@@ -54,3 +54,11 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the checkpoint root for one materialised table."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/jobsift-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the shared checkpoint root (set from
+    ``spark.checkpoint.dir``, or a fresh folder when unset): cuts the lineage
+    with a written copy that survives lost executors."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
