@@ -101,3 +101,13 @@ def test_category_filter_exact_or_case_insensitive(spark):
     injected = matching.filter_category(store, "x' OR '1'='1").count()
     assert exact == {"a"} and folded == {"a", "b"} and injected == 0
     assert matching.filter_category(store, None).count() == 0
+
+
+def test_percentage_text_refuses_non_numbers(spark):
+    import pytest
+
+    ok = spark.createDataFrame([("70.5",)], "p string").select(format_percentage("p").alias("t")).first().t
+    assert ok == "70.5"
+    bad = spark.createDataFrame([("not a double",)], "p string").select(format_percentage("p").alias("t"))
+    with pytest.raises(Exception):
+        bad.collect()
