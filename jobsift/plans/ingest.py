@@ -210,17 +210,20 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected staged rows per batch and reason."""
     rejects = ingest.quarantine_rejects(_raw(spark, data_dir), _store_df(spark, data_dir), NOW)
     return ingest.rejection_counts(rejects)
 
 
 def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated ids and missing required fields, raw and after cleaning."""
     raw = _raw(spark, data_dir)
     cleaned = cleaning.clean_postings(raw.select(*schema.POSTING_COLUMNS), NOW)
     return ingest.quality_audit(raw, cleaned)
 
 
 def union_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store and the new postings stacked, with their source."""
     from jobsift.plans.postings import new_postings
     return ingest.union_postings(_store_df(spark, data_dir), new_postings(spark, data_dir))
 

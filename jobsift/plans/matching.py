@@ -210,10 +210,12 @@ def resume_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_empty_resumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resumes whose file is missing or empty."""
     return R.reject_empty_resumes(read_table(spark, data_dir, "resumes"))
 
 
 def pair_resumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request paired with its category's ten newest postings."""
     t = _tables(spark, data_dir)
     return M.pair_resumes(t["match_requests"], t["posting_store"], K_NEWEST)
 
@@ -225,29 +227,34 @@ def _details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All and unmatched keywords and the score per resume and candidate posting."""
     return _details(spark, data_dir).select("resume_id", "category", "job_ID", "total_keywords",
                                             "unmatched_keywords", "match_pct")
 
 
 def matched_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword occurrences of a candidate posting found in the resume."""
     return _details(spark, data_dir).select(
         "resume_id", "job_ID", F.col("matched_keywords").alias("matched"),
         F.size("matched_keywords").cast("int").alias("n_matched"))
 
 
 def unmatched_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword occurrences of a candidate posting missing from the resume."""
     return _details(spark, data_dir).select(
         "resume_id", "job_ID", F.col("unmatched_keywords").alias("unmatched"),
         F.size("unmatched_keywords").cast("int").alias("n_unmatched"))
 
 
 def match_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword counts and score per resume and candidate posting."""
     return _details(spark, data_dir).select(
         "resume_id", "job_ID", F.size("total_keywords").cast("int").alias("n_keywords"),
         F.size("matched_keywords").cast("int").alias("n_matched"), "match_pct")
 
 
 def format_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each score rendered as the text the result shows."""
     return _details(spark, data_dir).select(
         "resume_id", "job_ID", format_percentage_expr("match_pct").alias("match_text"))
 
@@ -260,19 +267,23 @@ def check_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result rows a user receives for every request."""
     return M.result_projection(check_resume(spark, data_dir))
 
 
 def display_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the browser table."""
     return M.display_projection(result_projection(spark, data_dir))
 
 
 def results_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's results as the JSON array the interface receives."""
     requests = read_table(spark, data_dir, "match_requests")
     return M.results_json(requests, result_projection(spark, data_dir))
 
 
 def request_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that cannot be served, with the reason."""
     t = _tables(spark, data_dir)
     return M.request_errors(t["match_requests"], t["resumes"], _decoded(spark, data_dir), t["posting_store"])
 
@@ -285,27 +296,32 @@ def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords each resume misses most among its category's newest postings."""
     t = _tables(spark, data_dir)
     return M.skill_gaps(t["match_requests"], t["posting_store"], _decoded(spark, data_dir),
                         t["lexicon"], t["stopwords"], K_NEWEST)
 
 
 def filter_category(spark: SparkSession, data_dir: str, category: str | None = DEFAULT_CATEGORY) -> DataFrame:
+    """Stored postings of one category, matched exactly."""
     return M.filter_category(read_table(spark, data_dir, "posting_store"), category)
 
 
 def filter_category_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored postings of every requested category, ignoring letter case."""
     return M.filter_category_ignore_case(read_table(spark, data_dir, "posting_store"),
                                          read_table(spark, data_dir, "match_requests"))
 
 
 def latest_postings(spark: SparkSession, data_dir: str, category: str | None = DEFAULT_CATEGORY,
                     k: int | None = K_NEWEST) -> DataFrame:
+    """The k newest stored postings of one category."""
     return M.latest_postings(read_table(spark, data_dir, "posting_store"), category, k) \
         .withColumn("rank", F.col("rank").cast("int"))
 
 
 def latest_postings_all_categories(spark: SparkSession, data_dir: str, k: int = K_NEWEST) -> DataFrame:
+    """The k newest stored postings of every category."""
     ranked = M.latest_postings_all(read_table(spark, data_dir, "posting_store"), k)
     return ranked.select("category", F.col("rank").cast("int"), "job_ID", "timeScraped")
 
@@ -316,5 +332,6 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 
 def absolute_link(spark: SparkSession, data_dir: str, prefix: str = schema.DEFAULT_LINK_PREFIX) -> DataFrame:
+    """Stored links with the site prefix in front."""
     store = read_table(spark, data_dir, "posting_store")
     return store.select("job_ID", absolute_link_expr("job_link", prefix).alias("full_link"))

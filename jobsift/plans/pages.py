@@ -21,30 +21,36 @@ def _pages(spark: SparkSession, data_dir: str):
 
 
 def crawl_plan(spark: SparkSession, data_dir: str, base: str = schema.DEFAULT_SEARCH_BASE) -> DataFrame:
+    """One search request per enabled crawl target and result page."""
     return crawl.crawl_plan(read_table(spark, data_dir, "crawl_targets"), base)
 
 
 def extract_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job cards of the saved search pages."""
     search, _ = _pages(spark, data_dir)
     return html_pages.extract_cards(search)
 
 
 def extract_salary(spark: SparkSession, data_dir: str, use_estimate: bool = False) -> DataFrame:
+    """The salary snippet of every card."""
     search, _ = _pages(spark, data_dir)
     return html_pages.extract_salary(search, use_estimate)
 
 
 def extract_date_posted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posting-age text of every card."""
     search, _ = _pages(spark, data_dir)
     return html_pages.extract_date_posted(search)
 
 
 def extract_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The description of every saved posting page."""
     _, detail = _pages(spark, data_dir)
     return html_pages.extract_descriptions(detail)
 
 
 def attach_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every card with the description of its latest detail page."""
     search, detail = _pages(spark, data_dir)
     return html_pages.attach_descriptions(html_pages.extract_cards(search), detail).select(
         "page_id", "job_ID", "job_link", "job_title", "company", "location", "category",

@@ -157,38 +157,46 @@ def dedup_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def require_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows with a title, a link and a company."""
     raw = _raw(spark, data_dir)
     return cleaning.require_fields(raw).select(*schema.POSTING_COLUMNS, "batch_id")
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows with defaults for missing location, salary and description."""
     return cleaning.fill_defaults(_raw(spark, data_dir)).select(
         "job_ID", "location", "salary", "job_description", "batch_id")
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged text columns lower-cased and stripped to the allowed characters."""
     raw = _raw(spark, data_dir)
     return raw.select("job_ID", *[normalize_expr(c).alias(c) for c in schema.NORMALISED_COLUMNS])
 
 
 def strip_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged salaries without dollar signs."""
     return _raw(spark, data_dir).select("job_ID", strip_currency_expr("salary").alias("salary"))
 
 
 def default_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged scrape times parsed, missing ones set to the run clock."""
     return cleaning.default_timestamp(_raw(spark, data_dir), NOW, keep_raw_as="raw_time") \
         .select("job_ID", "raw_time", "timeScraped")
 
 
 def valid_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows whose scrape time is missing or parses."""
     return cleaning.valid_timestamp(_raw(spark, data_dir)).select("job_ID", "batch_id", "timeScraped")
 
 
 def relative_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows whose link is a site-relative path."""
     return cleaning.relative_links(_raw(spark, data_dir)).select("job_ID", "job_link", "batch_id")
 
 
 def enforce_max_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned postings within the store's column length limits."""
     return cleaning.enforce_max_lengths(clean_postings(spark, data_dir))
 
 

@@ -30,3 +30,11 @@ def test_category_filter_is_pushed_to_the_scan(spark, sf001):
 def test_store_anti_join_reads_only_ids(spark, sf001):
     plan = _plan(postings.new_postings(spark, sf001))
     assert "ReadSchema: struct<job_ID:string>" in plan
+
+
+def test_flagship_ranks_once_and_broadcasts_candidates(spark, sf001):
+    # The k newest per category are ranked once, before the plan is built
+    # (checkpointed); the plan itself only fetches and broadcasts them.
+    plan = _plan(matching.check_resume(spark, sf001))
+    assert "BroadcastHashJoin" in plan
+    assert "Window" not in plan
