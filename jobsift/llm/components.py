@@ -1,0 +1,53 @@
+"""Connected components of a graph of any size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobsift.session import reliable_checkpoint
+
+
+def _with_smallest(links: DataFrame) -> DataFrame:
+    """Each (node, near) with the smallest ``near`` of its node.  A node with
+    many neighbours costs one row per task before the shuffle of the minimum,
+    and its rows may be split over tasks in the join."""
+    least = links.groupBy("node").agg(F.min("near").alias("least"))
+    return links.join(least, "node")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of node and neighbours."""
+    both = links.select("node", "near").union(links.select(F.col("near"), F.col("node")))
+    return (_with_smallest(both).filter("near > node")
+            .select(F.col("near").alias("node"), F.least("node", "least").alias("near")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    starred = _with_smallest(links)
+    return (starred.select(F.explode(F.array(F.struct("node", F.col("least").alias("near")),
+                                             F.struct(F.col("near").alias("node"), F.col("least").alias("near")))).alias("link"))
+            .select("link.*").filter("node > near").distinct())
+
+
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, component) for every node of ``links``: the component is the
+    smallest node that can be reached.
+
+    Alternates the large-star and small-star steps until the links no longer
+    change; each then leads straight to the smallest node.  Links with NULL
+    ends are ignored; a node linked only with itself is its own component.
+    """
+    ends = links.select(F.col(left).alias("a"), F.col(right).alias("b")).dropna()
+    links = reliable_checkpoint(ends.filter("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")).distinct())
+    alone = ends.filter("a = b").select(F.col("a").alias("node"))
+    state = None
+    while True:
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+        links = reliable_checkpoint(_small_star(_large_star(links)))
+    roots = links.select(F.col("near").alias("node")).union(alone).distinct().join(links.select("node"), "node", "left_anti")
+    return links.select("node", F.col("near").alias("component")).union(roots.select("node", F.col("node").alias("component")))
