@@ -194,6 +194,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     usable = sketches.filter("n_shingles > 0 and id is not null")
     classes = written(usable.groupBy(*same).agg(F.min("id").alias("first")), "equal-sets")
     sets = usable.join(classes.withColumnRenamed("first", "id"), [*same, "id"], "left_semi").dropDuplicates(["id", *same])
+    sets = written(sets.drop("set_one", "set_two"), "distinct-sets")
     links = _confirmed_links(docs, sets, _candidate_pairs(sets), words, percent)
     classed = usable.select("id", *same).join(classes, same)
     several = classed.groupBy("id").agg(F.min("first").alias("least"), F.max("first").alias("most")).filter("least < most").drop("most")
