@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsift.llm import byte_bpe, exact_duplicates, language_id, vector_search
 from jobsift.llm import near_duplicates as near
 from jobsift.sources.tables import read_table
 
@@ -17,3 +18,41 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     cent or more; the smallest id of each group is kept."""
     found = near.near_duplicates(read_table(spark, data_dir, "documents"), words=4, percent=80)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with the same text but for the case of ``A-Z``; the
+    largest id of each group is kept."""
+    found = exact_duplicates.exact_duplicates(read_table(spark, data_dir, "documents"), keep="largest")
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+
+
+EXACT_DUPLICATE_DOCUMENTS_SQL = """
+SELECT doc_id, keep_id, group_size, sha256(content) AS text_sha256, doc_id IS NOT DISTINCT FROM keep_id AS kept
+FROM (SELECT doc_id, content, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size
+      FROM (SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS content
+            FROM documents)
+      WINDOW same AS (PARTITION BY content))
+"""
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vector_search.nearest(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the held-out
+    quarter."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False)))
+    model = language_id.fit(docs.filter("not held_out"))
+    return language_id.predict(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the
+    bytes they decode to."""
+    tokens = byte_bpe.with_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return tokens.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+                         F.sha2(byte_bpe.decode(F.col("token_ids")), 256).alias("decoded_sha256"))
