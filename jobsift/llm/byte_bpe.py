@@ -21,7 +21,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,11 +104,11 @@ def encode(text: Column, ranks_path: str | None = None, pattern: str = SPLIT_PAT
     """
     path = ranks_path or vocabulary_path()
 
-    @F.pandas_udf(BinaryType())
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(BinaryType())
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(path, pattern)
         for batch in batches:
-            yield pd.Series([codec.encode(x or "").tobytes() for x in batch], dtype=object)
+            yield pa.array((codec.encode(x.as_py() or "").tobytes() for x in batch), pa.binary())
 
     return encoded(text)
 
@@ -117,11 +117,11 @@ def decode(ids: Column, ranks_path: str | None = None, pattern: str = SPLIT_PATT
     """The bytes that packed token ids stand for; NULL gives none."""
     path = ranks_path or vocabulary_path()
 
-    @F.pandas_udf(BinaryType())
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(BinaryType())
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(path, pattern)
         for batch in batches:
-            yield pd.Series([codec.decode(np.frombuffer(x or b"", "<u4")) for x in batch], dtype=object)
+            yield pa.array((codec.decode(np.frombuffer(x.as_py() or b"", "<u4")) for x in batch), pa.binary())
 
     return decoded(ids)
 
