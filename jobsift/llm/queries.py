@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import byte_bpe, exact_duplicates, language_id, vector_search
+from jobsift.llm import byte_bpe, exact_duplicates, language_id, url_filter, vector_search
 from jobsift.llm import near_duplicates as near
 from jobsift.sources.tables import read_table
 
@@ -56,3 +56,12 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = byte_bpe.with_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return tokens.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                          F.sha2(byte_bpe.decode(F.col("token_ids")), 256).alias("decoded_sha256"))
+
+
+#: Verdicts by host and beginning of the path.
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    return url_filter.judge(read_table(spark, data_dir, "pages"), URL_RULES)
