@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from jobsift.session import work_path
 
@@ -14,3 +15,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def row_key(id_col: str, text_col: str) -> Column:
+    """A key that repeated rows share and rows with another id or text do not."""
+    return F.xxhash64(F.col(id_col), F.col(text_col))
