@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import byte_bpe, exact_duplicates, language_id, url_filter, vector_search
+from jobsift.llm import byte_bpe, exact_duplicates, language_id, mixing, repeated_lines, repeated_passages, url_filter, vector_search
 from jobsift.llm import near_duplicates as near
 from jobsift.sources.tables import read_table
 
@@ -65,3 +65,32 @@ URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule."""
     return url_filter.judge(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier one has."""
+    return repeated_lines.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without passages that stand in an earlier one."""
+    return repeated_passages.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+#: Shares of the tokens that good, poor and toxic texts are to make up.
+DOMAIN_TARGETS = {"good": 0.94, "poor": 0.05, "toxic": 0.01}
+
+
+def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(text, domain) of the documents that are labelled."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))
+    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "domain")
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document is to be seen so that domains make up their target
+    shares of the tokens, and its probability for each domain."""
+    model = mixing.fit_domains(labelled_domains(spark, data_dir))
+    rates = mixing.document_rates(read_table(spark, data_dir, "documents"), model, DOMAIN_TARGETS)
+    return rates.select(F.col("id").alias("doc_id"), "n_tokens", "rate", *(F.col("posteriors")[i].alias(name) for i, name in enumerate(model.domains)))
