@@ -102,7 +102,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 .select("key", "hashes", "source_hashes", "shift", "lines", "at").mapInArrow(_extend, "key long, repeated array<int>")
                 .groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("repeated"))).alias("_repeated")))
     repeated = written(repeated.filter(F.size("_repeated") > 0).withColumnRenamed("key", "_key"), "repeated-lines")
+    # What is deleted grows with the corpus, so it is never broadcast.
     rest = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_repeated", i)), "\n")
-    return (docs.withColumn("_key", row_key(id_col, text_col)).join(repeated, "_key", "left")
+    return (docs.withColumn("_key", row_key(id_col, text_col)).join(repeated.hint("merge"), "_key", "left")
             .withColumns({text_col: F.when(F.col("_repeated").isNull(), text).otherwise(rest), "lines_removed": F.coalesce(F.size("_repeated"), F.lit(0))})
             .drop("_key", "_repeated"))
