@@ -5,8 +5,10 @@ every domain, so a document may belong to several.  Each document then gets a
 rate, how often it is to be seen, such that the expected tokens of every domain
 match its target.  The rates solve a nonnegative least-squares problem by
 projected gradient: a round sums the tokens of each domain at the present rates,
-and its only output is one number per domain.  Everything runs as DataFrame and
-``pyspark.ml`` operations in the JVM.
+and its only output is one number per domain.  As the rate follows from the
+probabilities, which are rounded to DIGITS digits, documents with equal ones are
+summed beforehand; the rounds work on that table, which hardly grows with the
+corpus.  Everything runs as DataFrame and ``pyspark.ml`` operations in the JVM.
 """
 
 from __future__ import annotations
@@ -24,13 +26,18 @@ from jobsift.llm.tables import row_key, written
 FEATURES = 1 << 14
 #: The classifier learns from at most about this many labelled rows.
 TRAINING_ROWS = 50_000
+DIGITS = 3
 MOST_ROUNDS = 60
 TOLERANCE = 0.002
 
 
 def words(text: Column) -> Column:
-    """The lower-cased words of a text; none if it is NULL or blank."""
-    return F.array_remove(F.split(F.translate(F.lower(F.coalesce(text.cast("string"), F.lit(""))), "\n\t\r", "   "), " "), "")
+    """The lower-cased words of a text, parted by blanks, tabs and line feeds;
+    none if it is NULL or blank."""
+    text = F.lower(F.coalesce(text.cast("string"), F.lit("")))
+    for mark in "\n\t":
+        text = F.replace(text, F.lit(mark), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 @dataclass(frozen=True)
@@ -94,11 +101,12 @@ def document_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float
     without a target for any domain, they stay 1.  ``key`` is ``row_key``.
     """
     found = model.posteriors(docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text")))
-    found = written(found.select("key", "id", F.size("_words").cast("long").alias("n_tokens"), F.col("_posteriors").alias("posteriors")), "domain-posteriors")
+    found = written(found.select("key", "id", F.size("_words").cast("long").alias("n_tokens"), F.transform("_posteriors", lambda p: F.round(p, DIGITS)).alias("posteriors")), "domain-posteriors")
+    alike = written(found.groupBy("posteriors").agg(F.sum("n_tokens").alias("n_tokens")), "tokens-by-posteriors")
     asked = [max(0.0, targets.get(domain, 0.0)) for domain in model.domains]
     steps: list[list[float]] = []
     sums = [F.sum(F.col("n_tokens") * F.col("posteriors")[i] * F.col("rate")) for i in range(len(asked))]
-    present = found.withColumn("rate", _rate([])).agg(F.sum("n_tokens"), *sums).first()
+    present = alike.withColumn("rate", _rate([])).agg(F.sum("n_tokens"), *sums).first()
     total, sizes = present[0] or 0, [x or 0.0 for x in present[1:]]
     tokens = sizes
     while total and sum(asked) and len(steps) < MOST_ROUNDS:
@@ -106,7 +114,7 @@ def document_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float
         if max(map(abs, apart)) <= TOLERANCE * total:
             break
         steps.append([x / size if size else 0.0 for x, size in zip(apart, sizes)])
-        tokens = list(found.withColumn("rate", _rate(steps)).agg(*sums).first())
+        tokens = list(alike.withColumn("rate", _rate(steps)).agg(*sums).first())
     return found.withColumn("rate", _rate(steps))
 
 

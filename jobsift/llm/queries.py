@@ -82,10 +82,11 @@ DOMAIN_TARGETS = {"good": 0.94, "poor": 0.05, "toxic": 0.01}
 
 
 def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(text, domain) of the documents that are labelled."""
+    """(text, domain) of the documents that are labelled.  Labels grow with the
+    documents, so they are never broadcast."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
     labels = read_table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))
-    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "domain")
+    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels.hint("merge"), "doc_id").select("text", "domain")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
