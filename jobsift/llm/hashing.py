@@ -19,7 +19,8 @@ def _odd(n: int) -> np.ndarray:
     return _RANDOM.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-BYTE_VALUE = _odd(256)
+EXACT_BYTE_VALUE = _odd(256)
+BYTE_VALUE = EXACT_BYTE_VALUE.copy()
 BYTE_VALUE[ord("A"):ord("Z") + 1] = BYTE_VALUE[ord("a"):ord("z") + 1]
 WORD_VALUE = _odd(64)
 _BASE = int(_odd(1)[0])

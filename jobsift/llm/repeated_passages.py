@@ -1,10 +1,14 @@
 """Deleting repeated passages with content-defined chunks.
 
-A gear hash rolls over each text's bytes and ends a chunk where its top bits are
-zero.  The hash looks at the last 32 bytes only, so a passage is cut alike
-wherever it stands, and an insertion moves no cut behind it.  Chunks with equal
-digests are the same text; a passage that was there before shows as a row of
-chunks that all occur earlier.
+A gear hash rolls over each text's bytes and ends a chunk where some of its bits
+are zero.  These bits follow from the last 16 bytes only, so a passage is cut
+alike wherever it stands, and an insertion moves no cut behind it.  Chunks with
+equal digests are the same text; a passage that was there before shows as a row
+of chunks that all occur earlier.
+
+Only digests and document ids are shuffled to find repeated chunks.  A
+document's repeated digests then meet its text, which is cut into the same
+chunks again.
 """
 
 from __future__ import annotations
@@ -16,25 +20,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.llm.hashing import BYTE_VALUE, mix, powers, text_bytes
-from jobsift.llm.tables import row_key, written
+from jobsift.llm.hashing import EXACT_BYTE_VALUE, mix, powers, text_bytes
 
-#: A chunk ends after one byte in 2**CUT_BITS on average.
-CUT_BITS = 5
+#: A chunk ends after one byte in 32 on average, where these bits are zero.
+CUT_MASK = np.uint32(0b11111 << 11)
 LONGEST_CHUNK = 1024
-#: Words that a row of repeated chunks must hold to be deleted.  Its ends lie up
-#: to a chunk inside the passage, so this finds passages of 50 words and more.
-LEAST_WORDS = 15
+#: Words that a row of repeated chunks must hold to be deleted, and chunks, so
+#: that no accidental equality of two digests deletes anything.  A row's ends lie
+#: up to a chunk inside the passage, so this finds passages of 50 words and more.
+LEAST_WORDS, LEAST_CHUNKS = 15, 2
 PIECE_BYTES = 1 << 20
 
 _GEAR = np.random.default_rng(32).integers(0, 1 << 32, 256, dtype=np.uint64).astype(np.uint32)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The rolling hash after each byte: the sum of the last 32 bytes' values,
+    """The rolling hash after each byte: the sum of the last 16 bytes' values,
     each shifted by its distance, doubled up from sums over fewer bytes."""
     value = _GEAR[data]
-    for shift in (1, 2, 4, 8, 16):
+    for shift in (1, 2, 4, 8):
         value[shift:] += value[:-shift].copy() << np.uint32(shift)
     return value
 
@@ -44,9 +48,9 @@ def chunk_ends(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     or cuts a character."""
     cut = np.zeros(len(data) + 1, bool)
     for i in range(0, len(data), PIECE_BYTES):
-        begin = max(0, i - 31)
+        begin = max(0, i - 15)
         piece = gear_hashes(data[begin:i + PIECE_BYTES])[i - begin:]
-        cut[i + 1:i + 1 + len(piece)] = piece >> np.uint32(32 - CUT_BITS) == 0
+        cut[i + 1:i + 1 + len(piece)] = piece & CUT_MASK == 0
     cut[starts] = True
     ends = np.flatnonzero(cut)
     for long in np.flatnonzero(np.diff(ends) > LONGEST_CHUNK):
@@ -55,85 +59,74 @@ def chunk_ends(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut[1:]) + 1
 
 
-def _sums(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """128 bits of each chunk: two polynomials over its bytes."""
+def digests(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64 bits of each chunk: a polynomial over its bytes."""
     begins = np.concatenate([[0], ends[:-1]])
     sizes = ends - begins
-    up = powers(int(sizes.max()))[0]
-    one, two = np.empty(len(ends), np.uint64), np.empty(len(ends), np.uint64)
-    at = 0
+    up, out, at = powers(int(sizes.max()))[0], np.empty(len(ends), np.uint64), 0
     while at < len(ends):
         upto = max(at + 1, int(np.searchsorted(ends, begins[at] + PIECE_BYTES)))
-        part = data[begins[at]:ends[upto - 1]]
-        power = up[np.arange(len(part)) - np.repeat(begins[at:upto] - begins[at], sizes[at:upto])]
-        one[at:upto] = np.add.reduceat(BYTE_VALUE[part] * power, begins[at:upto] - begins[at])
-        two[at:upto] = np.add.reduceat(mix(power + part), begins[at:upto] - begins[at])
+        part, first = data[begins[at]:ends[upto - 1]], begins[at:upto] - begins[at]
+        out[at:upto] = np.add.reduceat(EXACT_BYTE_VALUE[part] * up[np.arange(len(part)) - np.repeat(first, sizes[at:upto])], first)
         at = upto
-    return mix(one + sizes.astype(np.uint64)), mix(two)
+    return mix(out + sizes.astype(np.uint64)).view(np.int64)
 
 
 def _chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(0, batch.num_rows, 500):
             part = batch.slice(i, 500)
-            data, starts = text_bytes(part.column(2))
-            if not len(data):
-                continue
-            ends = chunk_ends(data, starts)
-            one, two = _sums(data, ends)
-            first = np.searchsorted(ends, starts, side="right")
-            offsets = pa.array(first.astype(np.int32))
-            as_lists = lambda x: pa.ListArray.from_arrays(offsets, pa.array(x))
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), as_lists(one.view(np.int64)), as_lists(two.view(np.int64)),
-                 as_lists((ends - np.repeat(starts[:-1], np.diff(first))).astype(np.int32))], ["id", "key", "one", "two", "ends"])
+            data, starts = text_bytes(part.column(1))
+            if len(data):
+                ends = chunk_ends(data, starts)
+                offsets = pa.array(np.searchsorted(ends, starts, side="right").astype(np.int32))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(offsets, pa.array(digests(data, ends)))], ["id", "chunks"])
+
+
+def without_repeats(text: bytes, repeated: np.ndarray) -> bytes:
+    """The text without rows of chunks that are ``repeated`` or stand earlier in
+    it, if they are long enough."""
+    data = np.frombuffer(text, np.uint8)
+    ends = chunk_ends(data, np.array([0, len(data)]))
+    chunks = digests(data, ends)
+    gone = np.ones(len(chunks), bool)
+    gone[np.unique(chunks, return_index=True)[1]] = False
+    gone |= np.isin(chunks, repeated)
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
+    kept, at, bounds = [], 0, np.concatenate([[0], ends])
+    for first, last in edges.reshape(-1, 2):
+        begin, end = int(bounds[first]), int(bounds[last])
+        if last - first >= LEAST_CHUNKS and len(text[begin:end].split()) >= LEAST_WORDS:
+            kept.append(text[at:begin])
+            at = end
+    return b"".join([*kept, text[at:]])
 
 
 def _without(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Texts without the rows of repeated chunks that hold enough words."""
-    for texts, spans in batches:
-        out = []
-        for text, found in zip(texts, spans):
-            if not found.is_valid:
-                out.append(text.as_py())
-                continue
-            data, kept, at, run = text.as_py().encode(), [], 0, None
-            for begin, end in sorted((x["begin"], x["end"]) for x in found.as_py()) + [(len(data) + 1, 0)]:
-                if run and begin == run[1]:
-                    run = run[0], end
-                    continue
-                if run and len(data[run[0]:run[1]].split()) >= LEAST_WORDS:
-                    kept.append(data[at:run[0]])
-                    at = run[1]
-                run = begin, end
-            out.append(b"".join([*kept, data[at:]]).decode())
-        yield pa.array(out, pa.string())
+    none = np.zeros(0, np.int64)
+    for texts, repeated in batches:
+        yield pa.array((without_repeats(text.as_py().encode(), found.values.to_numpy() if found.is_valid else none).decode() if text.is_valid and len(text.as_py()) else text.as_py()
+                        for text, found in zip(texts, repeated)), pa.string())
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated passages deleted from the text, and
     ``bytes_removed``; a column of this name is replaced.
 
-    Of equal passages the first stays, in the order of ids (rows without an id
-    last) and of places in the text.  Passages of 50 words and more are found;
-    up to a chunk may stay at either end.  Repeated rows are one document and
-    treated alike; NULL texts stay NULL.
-
-    All chunks are first counted by one half of their digest.  Only those that
-    occur more than once go on to the comparison of places.
+    Of equal passages the one in the document with the smallest id stays, rows
+    without an id being last, and within a document the first.  Passages of 50
+    words and more are found; up to a chunk may stay at either end.  Rows with
+    equal ids count as one document, and repeated rows are treated alike.  NULL
+    texts stay NULL.
     """
     text = F.col(text_col).cast("string")
-    keyed = docs.select(F.coalesce(F.col(id_col), F.lit((1 << 63) - 1)).alias("id"), row_key(id_col, text_col).alias("key"), text.alias("text"))
-    chunked = keyed.mapInArrow(_chunk, "id long, key long, one array<long>, two array<long>, ends array<int>")
-    several = chunked.select(F.explode("one").alias("one")).groupBy("one").agg(F.count("*").alias("n")).filter("n > 1").select("one")
-    chunks = (chunked.select("id", "key", F.posexplode(F.arrays_zip("one", "two", "ends")).alias("i", "chunk"), "ends")
-              .select("chunk.one", "chunk.two", F.struct("id", "key", F.col("chunk.ends").alias("end")).alias("place"),
-                      F.when(F.col("i") == 0, 0).otherwise(F.get("ends", F.col("i") - 1)).alias("begin")))
-    chunks = written(chunks.join(several, "one", "left_semi"), "repeated-chunks")
-    firsts = chunks.groupBy("one", "two").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last").drop("last")
-    spans = (chunks.join(firsts, ["one", "two"]).filter("place > first")
-             .groupBy(F.col("place.key").alias("_key")).agg(F.collect_set(F.struct("begin", F.col("place.end").alias("end"))).alias("_spans")))
-    cut = F.arrow_udf(_without, "string")
-    return (docs.withColumn("_key", row_key(id_col, text_col)).join(spans, "_key", "left").withColumn("_rest", cut(text, F.col("_spans")))
+    last = F.shiftright(F.xxhash64(text), 2).bitwiseAND(F.lit((1 << 61) - 1)) + F.lit(1 << 62)
+    docs = docs.withColumn("_id", F.coalesce(F.col(id_col).cast("long"), last))
+    chunks = (docs.select(F.col("_id").alias("id"), text.alias("text")).mapInArrow(_chunk, "id long, chunks array<long>")
+              .select("id", F.explode(F.array_distinct("chunks")).alias("chunk")))
+    firsts = chunks.groupBy("chunk").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").drop("last")
+    repeated = chunks.join(firsts, "chunk").filter("id > first").groupBy(F.col("id").alias("_id")).agg(F.collect_set("chunk").alias("_repeated"))
+    # What is deleted grows with the corpus, so it is never broadcast.
+    return (docs.join(repeated.hint("merge"), "_id", "left").withColumn("_rest", F.arrow_udf(_without, "string")(text, F.col("_repeated")))
             .withColumn("bytes_removed", F.coalesce(F.octet_length(text) - F.octet_length("_rest"), F.lit(0)))
-            .withColumn(text_col, F.col("_rest")).drop("_key", "_spans", "_rest"))
+            .withColumn(text_col, F.col("_rest")).drop("_id", "_repeated", "_rest"))

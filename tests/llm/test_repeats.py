@@ -62,7 +62,7 @@ def test_chunks_do_not_depend_on_what_stands_before():
     for before in (b"", words(rng, 50).encode(), words(rng, 173).encode()):
         data = np.frombuffer(before + passage, np.uint8)
         ends = repeated_passages.chunk_ends(data, np.array([0, len(data)])) - len(before)
-        cuts.append([x for x in ends.tolist() if x > 32])
+        cuts.append([x for x in ends.tolist() if x > 16])
     assert cuts[0] == cuts[1] == cuts[2]
     assert 15 < len(passage) / len(cuts[0]) < 70
 
@@ -89,7 +89,7 @@ def test_passages_of_odd_rows(spark):
     rows = [(1, text), (1, text), (2, None), (3, ""), (None, text), (4, "é" * 50_000), (5, "short")]
     docs = spark.createDataFrame([(*r, "k") for r in rows], "doc_id long, text string, bytes_removed string")
     got = repeated_passages.drop_repeated_passages(docs).collect()
-    assert sum(r.text == text for r in got) == 2
+    assert sum(r.text == text for r in got) == 2 and len(got) == len(rows)
     assert {r.doc_id: r.bytes_removed for r in got if r.doc_id in (1, 2, 3, 5)} == {1: 0, 2: 0, 3: 0, 5: 0}
     assert [r.bytes_removed for r in got if r.doc_id is None][0] == pytest.approx(len(text.encode()), abs=150)
     assert repeated_passages.drop_repeated_passages(docs.limit(0)).collect() == []
