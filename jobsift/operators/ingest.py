@@ -171,17 +171,13 @@ def ingest_into_store(store, raw_batch: DataFrame, now: str = schema.DEFAULT_NOW
     return store.ingest(new_rows, "ingest-batch")
 
 
-def backfill_store(store, raw: DataFrame, now: str = schema.DEFAULT_NOW,
-                   rows_per_append: int = 1_000_000):
+def backfill_store(store, raw: DataFrame, now: str = schema.DEFAULT_NOW):
     """Ingest every staged batch into ``store`` in landing order.
 
     The rows each batch adds are computed set-wise (:func:`backfill`) and
-    materialised once.  They are then appended in landing order: a batch's
-    rows never land after a later batch's, so the store always holds a
-    prefix of the batch sequence.  Consecutive batches share one append
-    until it holds ``rows_per_append`` rows (1 appends batch by batch), which
-    keeps many small batches from costing one write job each.  Returns the
-    added rows (with ``batch_id``) and ``(batch_id, inserted, total)`` in
+    materialised once.  They are then appended batch by batch in landing
+    order, so the store always holds a prefix of the batch sequence.  Returns
+    the added rows (with ``batch_id``) and ``(batch_id, inserted, total)`` in
     landing order.
     """
     from jobsift.sources.store import materialize
@@ -192,22 +188,11 @@ def backfill_store(store, raw: DataFrame, now: str = schema.DEFAULT_NOW,
               added.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     order = [r["batch_id"] for r in
              batch_order(raw).orderBy("first_landed", "batch_id").select("batch_id").collect()]
-    report, total, pending, pending_rows = [], before, [], 0
-
-    def flush() -> None:
-        if pending:
-            store.append(added.filter(F.col("batch_id").isin(pending)))
-            pending.clear()
-
+    report, total = [], before
     for batch_id in order:
         inserted = counts.get(batch_id, 0)
         if inserted:
-            pending.append(batch_id)
-            pending_rows += inserted
-            if pending_rows >= rows_per_append:
-                flush()
-                pending_rows = 0
+            store.append(added.filter(F.col("batch_id") == batch_id))
         total += inserted
         report.append((batch_id, inserted, total))
-    flush()
     return added, report

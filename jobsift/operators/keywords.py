@@ -99,7 +99,7 @@ def keywords_expression(text: Column, lexicon: dict[str, str], stopwords: list[s
     def words(s: Column) -> Column:
         t, w = s["t"], s["w"]
         plain = F.when(is_stop(w), _empty_strings()).otherwise(F.array(w))
-        return F.when(t.rlike("^[a-zA-Z0-9]+$"), plain).otherwise(kw.token_keywords(t, is_stop))
+        return F.when(t.rlike(r"^[a-zA-Z0-9]+\z"), plain).otherwise(kw.token_keywords(t, is_stop))
 
     tagged = F.transform(kw.tokens(text), lambda t: F.struct(t.alias("t"), F.lower(t).alias("w")))
     return F.flatten(F.transform(F.filter(tagged, keep), words))

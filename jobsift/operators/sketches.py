@@ -1,12 +1,8 @@
 """Bounded-memory summaries of keyword demand and near-duplicate postings.
 
 * Distinct keywords per category: HyperLogLog++ (``approx_count_distinct``).
-* Heavy hitters per category: a mergeable Misra-Gries summary.  Every task
-  counts its own occurrences, keeps at most ``capacity`` counters per
-  category (subtracting the (capacity+1)-th count from the others), and only
-  those counters are shuffled; the merged summary is trimmed the same way.
-  Each count undershoots by at most T / (capacity + 1), T the category's
-  total.
+* Heavy hitters per category: ``approx_top_k``, whose tasks each keep a
+  bounded number of counters and shuffle only those.
 * Near duplicates: MinHash signatures of 3-word shingle sets with LSH
   banding give candidate pairs; exact Jaccard similarity is computed for the
   candidates.  Postings with identical shingle sets share one set id, so
@@ -16,15 +12,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift.session import reliable_checkpoint
 
-MG_CAPACITY = 2_000
+# Keywords at 0.5% of a total or more can be 200 at most.
+MOST_HEAVY_HITTERS = 200
+TRACKED_KEYWORDS = 20_000
 
 
 def approx_distinct_keywords(occurrences: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -33,49 +28,19 @@ def approx_distinct_keywords(occurrences: DataFrame, rsd: float = 0.01) -> DataF
         F.approx_count_distinct("keyword", rsd).cast("double").alias("distinct_keywords"))
 
 
-def _partition_summaries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, dict[str, int]] = {}
-        for pdf in batches:
-            grouped = pdf.groupby(["category", "keyword"], sort=False).size()
-            for (cat, word), n in grouped.items():
-                per_cat = counts.setdefault(cat, {})
-                per_cat[word] = per_cat.get(word, 0) + int(n)
-        rows = []
-        for cat, per_cat in counts.items():
-            total = sum(per_cat.values())
-            kept = sorted(per_cat.items(), key=lambda kv: -kv[1])
-            cut = kept[capacity][1] if len(kept) > capacity else 0
-            rows += [(cat, w, n - cut, 0) for w, n in kept[:capacity] if n > cut]
-            rows.append((cat, None, 0, total))
-        yield pd.DataFrame(rows, columns=["category", "keyword", "count", "total"])
-    return summarize
-
-
-def approx_top_keywords(occurrences: DataFrame, capacity: int = MG_CAPACITY,
-                        min_share: float = 0.01) -> DataFrame:
+def approx_top_keywords(occurrences: DataFrame, min_share: float = 0.0075) -> DataFrame:
     """Heavy hitters per category from ``(category, keyword)`` occurrences.
 
-    Returns every keyword whose estimated count reaches ``min_share`` of its
-    category's total minus the summary's error bound; with the default
-    capacity the bound is 0.05% of the total, so keywords at 1% always
-    appear and keywords under 0.5% never do.
+    Returns the keywords whose estimated count reaches ``min_share`` of their
+    category's total.  With TRACKED_KEYWORDS counters an estimate is off by far
+    less than 0.1% of the total, so keywords at 1% always appear and keywords
+    under 0.5% never do.
     """
-    summaries = occurrences.select("category", "keyword").mapInPandas(
-        _partition_summaries(capacity), "category string, keyword string, count long, total long")
-    totals = summaries.groupBy("category").agg(F.sum("total").alias("T"))
-    merged = (summaries.filter(F.col("keyword").isNotNull())
-              .groupBy("category", "keyword").agg(F.sum("count").alias("c")))
-    w = Window.partitionBy("category").orderBy(F.col("c").desc())
-    cut = (merged.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == capacity + 1)
-           .select("category", F.col("c").alias("_cut")))
-    trimmed = (merged.join(cut, "category", "left")
-               .withColumn("c", F.col("c") - F.coalesce(F.col("_cut"), F.lit(0)))
-               .filter(F.col("c") > 0))
-    bound = F.col("T") / F.lit(capacity + 1)
-    return (trimmed.join(totals, "category")
-            .filter(F.col("c") >= F.col("T") * F.lit(min_share) - bound)
-            .select("category", "keyword", (F.col("c") + bound / 2).cast("double").alias("occurrences")))
+    top = F.expr(f"approx_top_k(keyword, {MOST_HEAVY_HITTERS}, {TRACKED_KEYWORDS})")
+    found = occurrences.groupBy("category").agg(top.alias("top"), F.count("keyword").alias("total"))
+    return (found.select("category", "total", F.explode("top").alias("found"))
+            .filter(F.col("found.count") >= F.col("total") * min_share)
+            .select("category", F.col("found.item").alias("keyword"), F.col("found.count").cast("double").alias("occurrences")))
 
 
 _WS = "[ \\t\\n\\x0B\\f\\r]+"

@@ -33,6 +33,16 @@ BLOCK_TAGS = {"address", "article", "aside", "blockquote", "br", "dd", "div", "d
               "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4",
               "h5", "h6", "header", "hr", "li", "main", "nav", "ol", "p", "pre", "section",
               "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
+# Elements whose end tag may be left out: each ends where one of the first set
+# starts, unless an element of the second set was opened in between.
+OPTIONAL_END = {tag: (ends, within) for tags, ends, within in [
+    (("p",), {"p"}, {"div", "td", "th", "li", "dd", "section", "article", "blockquote", "table", "ul", "ol"}),
+    (("li",), {"li"}, {"ul", "ol"}),
+    (("dt", "dd"), {"dt", "dd"}, {"dl"}),
+    (("td", "th"), {"td", "th"}, {"tr", "table"}),
+    (("tr",), {"tr"}, {"table"}),
+    (("option",), {"option"}, {"select"}),
+] for tag in tags}
 SKIPPED_TAGS = {"script", "style", "template", "noscript"}
 
 _WHITESPACE = re.compile("[ \t\n\f\r\u00a0]+")
@@ -55,7 +65,8 @@ class _Node:
 
 
 class _TreeBuilder(HTMLParser):
-    """A forgiving tree builder: unmatched end tags are ignored, unclosed
+    """A forgiving tree builder: unmatched end tags are ignored, elements whose
+    end tag may be left out end where the next one starts, and other unclosed
     elements end with their parent or the document."""
 
     def __init__(self):
@@ -63,7 +74,17 @@ class _TreeBuilder(HTMLParser):
         self.root = _Node("#root", {}, None)
         self.current = self.root
 
+    def _end_sibling(self, tag: str) -> None:
+        ends, within = OPTIONAL_END.get(tag, ((), ()))
+        node = self.current if ends else self.root
+        while node is not self.root and node.tag not in within:
+            if node.tag in ends:
+                self.current = node.parent
+                return
+            node = node.parent
+
     def handle_starttag(self, tag, attrs):
+        self._end_sibling(tag)
         node = _Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.current)
         self.current.children.append(node)
         if tag not in VOID_TAGS:
@@ -88,8 +109,8 @@ def parse_html(html: str | None) -> _Node:
     try:
         builder.feed(html or "")
         builder.close()
-    except Exception:
-        pass  # keep whatever was parsed before the malformed part
+    except AssertionError:
+        pass  # a malformed declaration ends the page; what stands before it counts
     return builder.root
 
 
@@ -101,23 +122,19 @@ def _walk(node: _Node) -> Iterator[_Node]:
         stack.extend(reversed([c for c in n.children if isinstance(c, _Node)]))
 
 
-def _raw_text(node: _Node, out: list[str]) -> None:
-    for child in node.children:
+def _raw_text(node: _Node) -> Iterator[str]:
+    stack = list(reversed(node.children))
+    while stack:
+        child = stack.pop()
         if isinstance(child, str):
-            out.append(child)
+            yield child
         elif child.tag not in SKIPPED_TAGS:
-            block = child.tag in BLOCK_TAGS
-            if block:
-                out.append(" ")
-            _raw_text(child, out)
-            if block:
-                out.append(" ")
+            edge = [" "] if child.tag in BLOCK_TAGS else []
+            stack += [*edge, *reversed(child.children), *edge]
 
 
 def element_text(node: _Node) -> str:
-    parts: list[str] = []
-    _raw_text(node, parts)
-    return _WHITESPACE.sub(" ", "".join(parts)).strip()
+    return _WHITESPACE.sub(" ", "".join(_raw_text(node))).strip()
 
 
 def _joined_text(nodes: list[_Node]) -> str:

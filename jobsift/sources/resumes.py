@@ -107,7 +107,7 @@ def decode_pdf_text(data: bytes) -> str:
 
 
 def pypdf_text(data: bytes) -> str:
-    """Text of every page through ``pypdf`` (used when it is installed)."""
+    """Text of every page through ``pypdf`` (which must be installed); pass it as ``decoder``."""
     import io
 
     import pypdf
@@ -116,13 +116,6 @@ def pypdf_text(data: bytes) -> str:
     return "\n".join(page.extract_text() or "" for page in reader.pages)
 
 
-def default_decoder():
-    """``pypdf`` when it is installed, else the built-in operator reader."""
-    import importlib.util
-
-    return pypdf_text if importlib.util.find_spec("pypdf") is not None else decode_pdf_text
-
-
 def resume_error(content) -> str | None:
     """Reason a file cannot even be decoded (missing or empty), else None."""
     if content is None:
@@ -154,12 +147,12 @@ def _decoder_fn(decoder: Callable[[bytes], str], strict: bool = False):
     return decode_batches
 
 
-def resume_text(resumes: DataFrame, decoder: Callable[[bytes], str] | None = None,
+def resume_text(resumes: DataFrame, decoder: Callable[[bytes], str] = decode_pdf_text,
                 strict: bool = False) -> DataFrame:
     """One row per resume: ``resume_id``, lower-cased ``resume_text`` and
     ``error`` (NULL when the file decoded).  ``strict`` fails the job on the
     first unreadable file instead of reporting it."""
-    fn = _decoder_fn(decoder or default_decoder(), strict)
+    fn = _decoder_fn(decoder, strict)
     return resumes.select("resume_id", "content").mapInPandas(fn, DECODED_SCHEMA)
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``."""
+    """Read ``<data_dir>/<name>.parquet``.  Times are UTC, whatever the session
+    was started with."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

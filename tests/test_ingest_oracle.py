@@ -82,13 +82,14 @@ def test_written_tables_read_back(spark, odd, query, sql):
     assert_same_rows(spark_rows(df), duck_rows(duck(odd), sql, df.columns))
 
 
-def test_backfill_appends_batch_by_batch_or_chunked_alike(spark, odd):
+def test_backfill_appends_each_batch_once_in_landing_order(spark, odd, monkeypatch):
     raw = read_table(spark, odd, "raw_postings")
     base = read_table(spark, odd, "posting_store")
-    results = []
-    for rows_per_append in (1, 1_000_000):
-        store = PostingStore(spark, work_path(spark, "chunk-store"), base=base)
-        _added, report = ingest.backfill_store(store, raw, rows_per_append=rows_per_append)
-        results.append((sorted(map(repr, store.read(with_batch=True).collect())), report))
-    assert results[0] == results[1]
-    assert results[0][1][-1][2] == len(results[0][0])
+    store = PostingStore(spark, work_path(spark, "batch-store"), base=base)
+    appended, append = [], store.append
+    monkeypatch.setattr(store, "append", lambda rows: (appended.append({r.batch_id for r in rows.select("batch_id").distinct().collect()}), append(rows)))
+    _added, report = ingest.backfill_store(store, raw)
+    assert appended == [{batch} for batch, inserted, _ in report if inserted]
+    assert report[-1][2] == store.read().count()
+    _added, again = ingest.backfill_store(store, raw)
+    assert {inserted for _, inserted, _ in again} == {0}

@@ -111,3 +111,15 @@ def test_percentage_text_refuses_non_numbers(spark):
     bad = spark.createDataFrame([("not a double",)], "p string").select(format_percentage("p").alias("t"))
     with pytest.raises(Exception):
         bad.collect()
+
+
+def test_keyword_plans_agree_on_rare_line_breaks(spark):
+    """Unicode line and paragraph separators and next-line characters end no token."""
+    from jobsift.operators import keywords
+
+    text = "spark\u2028 remote\u2029 python\u0085 remote scala"
+    rows = spark.createDataFrame([(1, text)], "job_ID int, job_description string")
+    lexicon = spark.createDataFrame([("the", "DT")], "word string, tag string")
+    stopwords = spark.createDataFrame([("remote",)], "word string")
+    inline, joined = (keywords.extract_keywords(rows, lexicon, stopwords, plan=plan).first().keywords for plan in ("inline", "join"))
+    assert inline == joined

@@ -3,6 +3,8 @@ the test), and crawl requests against a plain-Python expansion."""
 
 from __future__ import annotations
 
+import pytest
+
 import datetime as dt
 import urllib.parse
 
@@ -107,3 +109,19 @@ def test_page_queries_run_over_the_tables(spark, odd):
     yields = P.crawl_yield(spark, odd)
     assert yields.count() == read_table(spark, odd, "crawl_targets").count()
     assert yields.agg({"cards": "sum"}).first()[0] == n_cards
+
+
+def test_omitted_end_tags_do_not_join_cards():
+    from jobsift.sources import html_pages
+
+    card = '<td class=resultContent><a id=j{0} href=/v{0}>Title {0}</a><span class=companyName>Firm {0}</span>'
+    cards = html_pages.page_cards(f"<table><tr>{card.format(1)}{card.format(2)}<tr>{card.format(3)}</table>")
+    assert [(c["job_ID"], c["job_title"], c["company"]) for c in cards] == [(f"j{i}", f"Title {i}", f"Firm {i}") for i in (1, 2, 3)]
+
+
+@pytest.mark.parametrize("tag", ["<p>", "<li>", "<div>", "<b>"])
+def test_thousands_of_unclosed_elements(tag):
+    from jobsift.sources import html_pages
+
+    html = "<div class=jobsearch-jobDescriptionText>" + f"{tag}word " * 5000
+    assert html_pages.page_description(html) == " ".join(["word"] * 5000)
