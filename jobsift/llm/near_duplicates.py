@@ -110,7 +110,8 @@ def _candidate_pairs(sets: DataFrame) -> DataFrame:
         unlike = pairs.filter("not alike").select("first", "id")
         if unlike.isEmpty():
             return found
-        members = members.join(unlike, ["first", "id"], "left_semi").select("id", "bucket")
+        members = written(members.join(unlike, ["first", "id"], "left_semi").select("id", "bucket"), "members-left")
+        sketches = written(sketches.join(members.select("id").distinct(), "id", "left_semi"), "sketches-left")
 
 
 def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
