@@ -80,14 +80,19 @@ def newest_candidates(store: DataFrame, k: int | None = 10) -> DataFrame:
 
     The top-k runs on a narrow projection (id, category, time), so wide rows
     with descriptions are never sorted; the winners' rows are then fetched
-    with a broadcast join when the winner set passed its size check.  The
-    result carries that check as ``small`` metadata for later joins.
+    with a broadcast join when the winner set passed its size check.  That
+    second read skips files and row groups older than the oldest winner.  The
+    result carries the size check as ``size_checked`` metadata for later joins.
     """
-    top = latest_postings_all(store.select("job_ID", "category", "timeScraped"), k).select("job_ID", "rank")
+    top = latest_postings_all(store.select("job_ID", "category", "timeScraped"), k).select("job_ID", "rank", "timeScraped")
     if k is not None:
         # k rows per category: checkpoint so the store is ranked once, not
         # again for the size check and the join.
         top = reliable_checkpoint(top)
+        oldest, undated = top.agg(F.unix_micros(F.min("timeScraped")), F.count_if(F.col("timeScraped").isNull())).first()
+        if oldest is not None and not undated:
+            store = store.filter(F.col("timeScraped") >= F.timestamp_micros(F.lit(oldest)))
+    top = top.drop("timeScraped")
     small = k is not None and bounded_row_count(top, CANDIDATE_BROADCAST_ROWS) is not None
     out = store.join(F.broadcast(top) if small else top, "job_ID")
     return out.withMetadata("rank", {"size_checked": small})
@@ -157,21 +162,23 @@ def check_resume(requests: DataFrame, store: DataFrame, decoded: DataFrame,
     and a non-NULL ``error``.
     """
     candidates = extract_keywords(newest_candidates(store, k), lexicon, stopwords)
-    req = requests.select("request_id", "resume_id", "category")
+    wanted = requests.select("resume_id", "category").distinct()
     resumes = decoded.select("resume_id", "resume_text", F.col("error").alias("_decode_error"),
                              F.lit(True).alias("_known"))
-    with_text = req.join(resumes, "resume_id", "left")
-    pairs = _attach_candidates(with_text, candidates)
+    pairs = _attach_candidates(wanted.join(resumes, "resume_id", "left"), candidates)
     scores = score_columns(F.col("keywords"), F.coalesce(F.col("resume_text"), F.lit("")))
     error = F.when(F.col("_known").isNull(), F.lit("missing_resume")).otherwise(F.col("_decode_error"))
-    return pairs.select(
-        "request_id", "resume_id", F.col("rank").cast("int").alias("rank"),
+    scored = pairs.select(
+        "resume_id", F.col("rank").cast("int").alias("rank"),
         "job_ID", "job_title", "company", "location",
         absolute_link("job_link", link_prefix).alias("job_link"),
         "salary", "category", "timeScraped",
         F.when(error.isNull(), scores["match_pct"]).alias("match_pct"),
         error.alias("error"),
     )
+    asked = requests.select("request_id", F.col("resume_id").alias("_resume"), F.col("category").alias("_category"))
+    same = F.col("_resume").eqNullSafe(F.col("resume_id")) & (F.col("_category") == F.col("category"))
+    return asked.join(scored, same).select("request_id", *scored.columns)
 
 
 def result_projection(checked: DataFrame) -> DataFrame:

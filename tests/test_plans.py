@@ -38,3 +38,8 @@ def test_flagship_ranks_once_and_broadcasts_candidates(spark, sf001):
     plan = _plan(matching.check_resume(spark, sf001))
     assert "BroadcastHashJoin" in plan
     assert "Window" not in plan
+
+
+def test_flagship_reads_descriptions_of_recent_postings_only(spark, sf001):
+    plan = _plan(matching.check_resume(spark, sf001))
+    assert "GreaterThanOrEqual(timeScraped," in plan
