@@ -160,15 +160,16 @@ def first_seen_valid(raw: DataFrame, now: str = schema.DEFAULT_NOW) -> DataFrame
     return cleaning.clean_rows(raw, now).transform(cleaning.enforce_max_lengths)
 
 
-def ingest_into_store(store, raw_batch: DataFrame, now: str = schema.DEFAULT_NOW):
+def ingest_into_store(store, raw_batch: DataFrame, now: str = schema.DEFAULT_NOW, batch_id: int | None = None):
     """Ingest one staged batch into a :class:`~jobsift.sources.store.PostingStore`.
 
     The new rows are materialised, counted with the store (before writing)
-    and appended.  Returns the materialised rows and the report; running the
+    and appended; the counts go to the store's report table under
+    ``batch_id``.  Returns the materialised rows and the report; running the
     same batch again inserts nothing.
     """
     new_rows = ingest_batch(raw_batch, store.read(), now)
-    return store.ingest(new_rows, "ingest-batch")
+    return store.ingest(new_rows, "ingest-batch", batch_id)
 
 
 def backfill_store(store, raw: DataFrame, now: str = schema.DEFAULT_NOW):
@@ -178,7 +179,7 @@ def backfill_store(store, raw: DataFrame, now: str = schema.DEFAULT_NOW):
     materialised once.  They are then appended batch by batch in landing
     order, so the store always holds a prefix of the batch sequence.  Returns
     the added rows (with ``batch_id``) and ``(batch_id, inserted, total)`` in
-    landing order.
+    landing order, which the store's report table keeps.
     """
     from jobsift.sources.store import materialize
 
@@ -195,4 +196,5 @@ def backfill_store(store, raw: DataFrame, now: str = schema.DEFAULT_NOW):
             store.append(added.filter(F.col("batch_id") == batch_id))
         total += inserted
         report.append((batch_id, inserted, total))
+    store.report(report)
     return added, report

@@ -172,12 +172,16 @@ SELECT batch_id, reason, count(*) AS rejected FROM ({QUARANTINE_REJECTS_SQL}) q
 # -- queries ----------------------------------------------------------------
 
 def ingest_postings(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
-    """Ingest one staged batch (default: the first to land) into a store made of
-    the given posting_store plus a new append folder; returns the rows added."""
+    """Ingest one batch (default: the first to land) into a store made of the
+    given posting_store plus a new append folder.  The batch is staged as
+    pipe-separated files and read back by header name, as a crawl's output is;
+    returns the rows added."""
     raw = _raw(spark, data_dir)
     batch = earliest_batch(raw) if batch_id is None else batch_id
     store = PostingStore(spark, work_path(spark, "store"), base=_store_df(spark, data_dir))
-    rows, _report = ingest.ingest_into_store(store, raw.filter(F.col("batch_id") == F.lit(batch)), NOW)
+    folder = work_path(spark, "staging")
+    staging.write_postings_csv(raw.filter(F.col("batch_id") == F.lit(batch)), folder, single_file=False)
+    rows, _report = ingest.ingest_into_store(store, staging.read_postings_csv(spark, folder).rows, NOW, batch)
     return rows.select(*schema.POSTING_COLUMNS)
 
 

@@ -51,6 +51,7 @@ def test_backfill_equals_sequential_ingest(spark, request, which):
     # replaying the first batch adds nothing
     again, report = ingest.ingest_into_store(store, raw.filter(F.col("batch_id") == order[0]))
     assert report.inserted == 0 and again.count() == 0
+    assert sum(r.inserted for r in store.read_reports().collect()) == len(added)
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -67,11 +68,15 @@ def test_quarantine_and_kept_rows_account_for_every_raw_row(spark, request, whic
     assert got == {r[0]: r[1] for r in total.collect()}
 
 
-def test_store_parquet_partitions_and_second_append(spark, sf001):
-    df = P.write_store_parquet(spark, sf001)
+def test_store_is_partitioned_and_a_second_append_adds_to_it(spark, sf001):
     base = read_table(spark, sf001, "posting_store")
-    assert df.count() == base.count() + P.batch_backfill(spark, sf001).count()
-    assert df.select("job_ID").distinct().count() == df.count()
+    store = PostingStore.create(spark, work_path(spark, "partitioned"), base)
+    first = set(store.read().inputFiles())
+    assert all("/category=" in name for name in first)
+    added, _report = ingest.backfill_store(store, read_table(spark, sf001, "raw_postings"))
+    assert first < set(store.read().inputFiles())
+    assert store.read().count() == base.count() + added.count() > base.count()
+    assert store.read().select("job_ID").distinct().count() == store.read().count()
 
 
 @pytest.mark.parametrize("query,sql", [(P.write_store_parquet, P.WRITE_STORE_PARQUET_SQL),
@@ -91,5 +96,6 @@ def test_backfill_appends_each_batch_once_in_landing_order(spark, odd, monkeypat
     _added, report = ingest.backfill_store(store, raw)
     assert appended == [{batch} for batch, inserted, _ in report if inserted]
     assert report[-1][2] == store.read().count()
+    assert sorted(map(tuple, store.read_reports().collect())) == sorted(report)
     _added, again = ingest.backfill_store(store, raw)
     assert {inserted for _, inserted, _ in again} == {0}
