@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift import schema
-from jobsift.functions.text import form_encode
+from jobsift.functions.text import absolute_link, form_encode
 
 PAGE_STEP = 10
 
@@ -27,6 +27,25 @@ def crawl_plan(targets: DataFrame, base: str = schema.DEFAULT_SEARCH_BASE) -> Da
     return planned.withColumn("url", url)
 
 
+def detail_fetch_plan(cards: DataFrame, detail_pages: DataFrame, store: DataFrame,
+                      link_prefix: str = schema.DEFAULT_LINK_PREFIX) -> DataFrame:
+    """Posting pages still to fetch: relative links without a saved page, shown
+    by at least one card whose posting is not stored.
+
+    One row per link, with the last time a card showed it.  Links and ids are
+    compared exactly; cards without an id make no link due.  Cards are reduced
+    to one row per link and id before the joins.
+    """
+    shown = (cards.filter(F.col("job_link").startswith("/"))
+             .groupBy("job_link", "job_ID").agg(F.max("timeScraped").alias("last_seen"))
+             .join(detail_pages.select("job_link"), "job_link", "left_anti"))
+    stored = store.select("job_ID", F.lit(True).alias("stored"))
+    is_new = (F.col("job_ID") != "") & F.col("stored").isNull()
+    return (shown.join(stored, "job_ID", "left").groupBy("job_link")
+            .agg(F.max("last_seen").alias("last_seen"), F.max(is_new).alias("due")).filter("due")
+            .select("job_link", absolute_link("job_link", link_prefix).alias("url"), "last_seen"))
+
+
 def crawl_yield(targets: DataFrame, pages: DataFrame, cards: DataFrame, store: DataFrame) -> DataFrame:
     """Per crawl target: pages, cards, distinct card ids, cards with a
     description and distinct ids not yet stored (zeros without pages).

@@ -1,136 +1,168 @@
-"""A trained statistical part-of-speech tagger: a first-order hidden Markov
-model learned with Spark aggregations and decoded with Viterbi.
-
-Training takes tagged tokens ``(key..., pos, token, tag)``, for instance the
-stored descriptions tagged by the lexicon and rules of
-:func:`jobsift.operators.keywords.tag_tokens`, and counts
-
-* emissions: (lower-cased word, tag) and, for unseen words, (suffix, tag);
-* transitions: (previous tag, tag) inside each description, ``<s>`` first.
-
-Probabilities are add-one smoothed and kept as log values in small tables
-(the model artefact, which can be written as Parquet).  Tagging joins every
-token to its emission scores (word, else suffix, else uniform) and runs
-Viterbi once per description with ``applyInPandas``: a group is one
-description, so no group grows with the corpus.
+"""A part-of-speech tagger trained on hand-tagged sentences.
+
+Spark counts how often each word has each tag and how often each tag follows
+another; these counts grow with the vocabulary of the hand-tagged sentences, not
+with the text to tag.  A word's tag is judged by its own counts, completed by
+those of words with the same ending, and by the tag before it (a first-order
+hidden Markov model).  Descriptions are tagged many at a time in Arrow batches,
+without a shuffle.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.sources.tables import checked_broadcast
-
 START = "<s>"
-SUFFIX_LEN = 3
-
-
-@dataclass
-class HmmTagger:
-    """Log-probability tables of a trained tagger."""
-    tags: list[str]
-    word_scores: DataFrame        # word, tag, logp
-    suffix_scores: DataFrame      # suffix, tag, logp
-    transitions: dict[tuple[str, str], float]   # (previous tag, tag) -> logp
-
-
-def _suffix(word):
-    return F.substring(word, -SUFFIX_LEN, SUFFIX_LEN)
-
-
-def train_hmm(tagged: DataFrame, key_cols: Sequence[str] = ("job_ID",)) -> HmmTagger:
-    """Learn emission and transition log-probabilities from tagged tokens."""
-    keys = list(key_cols)
-    words = tagged.select(*keys, "pos", F.lower("token").alias("word"), "tag")
-    tag_counts = {r["tag"]: r["n"] for r in words.groupBy("tag").agg(F.count(F.lit(1)).alias("n")).collect()}
-    tags = sorted(tag_counts)
-    vocab = words.select("word").distinct().count()
-    n_suffixes = words.select(_suffix(F.col("word")).alias("s")).distinct().count()
-    totals = F.create_map(*[x for t in tags for x in (F.lit(t), F.lit(tag_counts[t]))])
-
-    def scores(by: str, expr, size: int) -> DataFrame:
-        counted = words.groupBy(expr.alias(by), "tag").agg(F.count(F.lit(1)).alias("n"))
-        return counted.select(by, "tag", F.log((F.col("n") + 1) / (F.element_at(totals, F.col("tag")) + size))
-                              .alias("logp"))
-
-    word_scores = scores("word", F.col("word"), vocab)
-    suffix_scores = scores("suffix", _suffix(F.col("word")), n_suffixes)
-    w = Window.partitionBy(*keys).orderBy("pos")
-    pairs = (words.withColumn("prev", F.coalesce(F.lag("tag").over(w), F.lit(START)))
-             .groupBy("prev", "tag").agg(F.count(F.lit(1)).alias("n")).collect())
-    counts: dict[str, dict[str, int]] = {}
-    for r in pairs:
-        counts.setdefault(r["prev"], {})[r["tag"]] = r["n"]
-    transitions = {}
-    for prev in [START] + tags:
-        row = counts.get(prev, {})
-        total = sum(row.values())
-        for t in tags:
-            transitions[(prev, t)] = math.log((row.get(t, 0) + 1) / (total + len(tags)))
-    return HmmTagger(tags, word_scores, suffix_scores, transitions)
-
-
-def viterbi(emissions: np.ndarray, start: np.ndarray, trans: np.ndarray) -> list[int]:
-    """Most likely tag indexes for a sequence: ``emissions`` is n x T log
-    scores, ``start`` T, ``trans`` T x T (previous -> next)."""
-    n, t = emissions.shape
-    if n == 0:
-        return []
-    score = start + emissions[0]
-    back = np.zeros((n, t), dtype=np.int64)
-    for i in range(1, n):
-        cand = score[:, None] + trans
-        back[i] = np.argmax(cand, axis=0)
-        score = cand[back[i], np.arange(t)] + emissions[i]
-    path = [int(np.argmax(score))]
-    for i in range(n - 1, 0, -1):
-        path.append(int(back[i][path[-1]]))
-    return path[::-1]
-
-
-# Log score of a tag the word (or suffix) was never seen with.
-UNSEEN = -30.0
-
-
-def _emission(tag: str):
-    """Emission score of ``tag`` for a token: from the word when it was seen
-    in training, else from its suffix, else the same for every tag."""
-    return (F.when(F.col("_wmap").isNotNull(),
-                   F.coalesce(F.try_element_at("_wmap", F.lit(tag)), F.lit(UNSEEN)))
-            .when(F.col("_smap").isNotNull(),
-                  F.coalesce(F.try_element_at("_smap", F.lit(tag)), F.lit(UNSEEN)))
-            .otherwise(F.lit(0.0)))
-
-
-def tag_with_hmm(tokens: DataFrame, model: HmmTagger, key_cols: Sequence[str] = ("job_ID",)) -> DataFrame:
-    """Tag token rows ``(key..., pos, token)`` with the trained model."""
-    keys = list(key_cols)
-    tags = model.tags
-    ws = model.word_scores.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("tag", "logp")))
-                                               .alias("_wmap"))
-    ss = model.suffix_scores.groupBy("suffix").agg(F.map_from_entries(F.collect_list(F.struct("tag", "logp")))
-                                                   .alias("_smap"))
-    scored = (tokens.withColumn("word", F.lower("token")).withColumn("suffix", _suffix(F.col("word")))
-              .join(checked_broadcast(ws), "word", "left").join(checked_broadcast(ss), "suffix", "left")
-              .select(*keys, "pos", "token", *[_emission(t).alias(f"e{i}") for i, t in enumerate(tags)]))
-    start = np.array([model.transitions[(START, t)] for t in tags])
-    trans = np.array([[model.transitions[(p, t)] for t in tags] for p in tags])
-    tag_arr = np.array(tags, dtype=object)
-    out_schema = ", ".join(f"{k} string" for k in keys) + ", pos int, token string, tag string"
-
-    def decode(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos")
-        emissions = pdf[[f"e{i}" for i in range(len(tags))]].to_numpy(dtype=float)
-        path = viterbi(emissions, start, trans)
-        out = pdf[keys + ["pos", "token"]].copy()
-        out["tag"] = tag_arr[path] if path else []
+LONGEST_ENDING = 5
+#: Weight of the guess from a word's ending against its own counts.
+ENDING_WEIGHT = 0.5
+#: Most distinct (word, tag) pairs a model may hold: it is sent to every task.
+MOST_WORD_TAGS = 1_000_000
+
+
+class Tagger:
+    """Scores of tags for words and for pairs of neighbouring tags.
+
+    ``words`` holds (word, tag, count) and ``steps`` (tag before, tag, count).
+    """
+
+    def __init__(self, words: Iterable[tuple[str, str, int]], steps: Iterable[tuple[str, str, int]]):
+        words, steps = list(words), list(steps)
+        self.tags = sorted({tag for _, tag, _ in words})
+        if not self.tags:
+            raise ValueError("no tagged sentence to learn from")
+        number = {tag: i for i, tag in enumerate(self.tags)}
+        size = len(self.tags)
+        self.counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(size))
+        for word, tag, n in words:
+            self.counts[word][number[tag]] += n
+        self.counts = dict(self.counts)
+        self.endings: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(size))
+        for word, counts in self.counts.items():
+            for length in range(min(LONGEST_ENDING, len(word)) + 1):
+                self.endings[word[len(word) - length:]] += counts / counts.sum()
+        self.endings = dict(self.endings)
+        total = sum(self.counts.values()) + 1
+        self.share = total / total.sum()
+        after = np.zeros((size + 1, size))
+        for before, tag, n in steps:
+            after[size if before == START else number[before], number[tag]] += n
+        after = np.log((after + self.share) / (after.sum(axis=1, keepdims=True) + 1))
+        self.first, self.after = after[size], after[:size]
+
+    def word_scores(self, word: str) -> np.ndarray:
+        """Log of how much likelier each tag is for ``word`` than in general."""
+        guess = self.share
+        for length in range(min(LONGEST_ENDING, len(word)) + 1):
+            seen = self.endings.get(word[len(word) - length:])
+            if seen is None:
+                break
+            guess = (seen + guess) / (seen.sum() + 1)
+        own = self.counts.get(word)
+        if own is not None:
+            guess = (own + ENDING_WEIGHT * guess) / (own.sum() + ENDING_WEIGHT)
+        return np.log(guess) - np.log(self.share)
+
+    def tag(self, sentences: Sequence[Sequence[str | None]]) -> list[list[str]]:
+        """The likeliest tags of each sentence."""
+        flat = pd.Series([(word or "").lower() for words in sentences for word in words], dtype=object)
+        codes, distinct = pd.factorize(flat)
+        scores = np.array([self.word_scores(word) for word in distinct]).reshape(-1, len(self.tags))
+        paths = best_paths(scores[codes], np.array([len(words) for words in sentences], int), self.first, self.after)
+        return [[self.tags[i] for i in path] for path in paths]
+
+
+def best_paths(scores: np.ndarray, lengths: np.ndarray, first: np.ndarray, after: np.ndarray) -> list[np.ndarray]:
+    """The best path through each sequence (Viterbi), all sequences in step.
+
+    ``scores`` has a row per item, sequence after sequence; ``after[a, b]`` is
+    the score of going from a to b.
+    """
+    begins = np.cumsum(lengths) - lengths
+    order = np.argsort(-lengths, kind="stable")
+    begins, sorted_lengths = begins[order], lengths[order]
+    longest = int(sorted_lengths[0]) if len(lengths) else 0
+    alive = [int(np.searchsorted(-sorted_lengths, -i, side="left")) for i in range(longest)]
+    state = np.zeros((len(lengths), len(first)))
+    came_from = []
+    for i, n in enumerate(alive):
+        if i == 0:
+            state[:n] = first + scores[begins[:n]]
+            continue
+        ways = state[:n, :, None] + after
+        came_from.append(ways.argmax(axis=1).astype(np.int16))
+        state[:n] = ways.max(axis=1) + scores[begins[:n] + i]
+    out = np.zeros(len(scores), np.int64)
+    at = state.argmax(axis=1)
+    for i in range(longest - 1, -1, -1):
+        n = alive[i]
+        out[begins[:n] + i] = at[:n]
+        if i:
+            at[:n] = came_from[i - 1][np.arange(n), at[:n]]
+    return np.split(out, np.cumsum(lengths)[:-1]) if len(lengths) else []
+
+
+def usable_sentences(tagged: DataFrame) -> DataFrame:
+    """Sentences that have one tag for each token."""
+    return tagged.filter(F.col("tags").isNotNull() & (F.size("tokens") == F.size("tags")))
+
+
+def train(tagged: DataFrame, folds: int = 0) -> list[Tagger]:
+    """Learn from sentences with ``sentence_id``, ``tokens`` and ``tags``.
+
+    One model of all sentences; with ``folds``, one model for each remainder of
+    the id, which has not seen the sentences of that remainder.
+    """
+    fold = F.pmod("sentence_id", F.lit(folds)).cast("int") if folds else F.lit(0)
+    rows = usable_sentences(tagged).filter(F.size("tags") > 0).select(fold.alias("fold"), "tokens", "tags")
+    word = F.arrays_zip(F.transform("tokens", lambda x: F.coalesce(F.lower(x), F.lit(""))).alias("a"), F.col("tags").alias("b"))
+    before = F.concat(F.array(F.lit(START)), F.slice("tags", 1, F.size("tags") - 1))
+    step = F.arrays_zip(before.alias("a"), F.col("tags").alias("b"))
+
+    def counted(pairs: Column) -> list:
+        counts = (rows.select("fold", F.explode(pairs).alias("pair")).groupBy("fold", F.col("pair")["a"].alias("a"), F.col("pair")["b"].alias("b"))
+                  .count().limit(MOST_WORD_TAGS + 1).collect())
+        if len(counts) > MOST_WORD_TAGS:
+            raise ValueError(f"the tagged sentences have more than {MOST_WORD_TAGS} pairs of word and tag")
+        return counts
+
+    words, steps = counted(word), counted(step)
+    return [Tagger(*([(r["a"], r["b"], r["count"]) for r in part if not folds or r["fold"] != left_out] for part in (words, steps)))
+            for left_out in range(max(folds, 1))]
+
+
+def predicted_tags(models: list[Tagger], tokens: Column, model: Column) -> Column:
+    """The tags of an array of tokens by the model of the given number."""
+    @F.pandas_udf("array<string>")
+    def tag(sentences: pd.Series, numbers: pd.Series) -> pd.Series:
+        out = pd.Series([None] * len(sentences), index=sentences.index, dtype=object)
+        for number, rows in sentences.groupby(numbers):
+            for i in range(0, len(rows), 500):
+                part = rows.iloc[i:i + 500]
+                out.loc[part.index] = pd.Series(models[number].tag(part.tolist()), index=part.index, dtype=object)
         return out
 
-    return scored.groupBy(*keys).applyInPandas(decode, out_schema)
+    return tag(tokens, model)
+
+
+def tag_texts(texts: DataFrame, tagged: DataFrame, key: str = "job_ID") -> DataFrame:
+    """One row (key, pos, token, tag) per token of ``texts`` (key, tokens)."""
+    found = texts.select(key, "tokens", predicted_tags(train(tagged), F.col("tokens"), F.lit(0)).alias("tags"))
+    return (found.select(key, F.posexplode(F.arrays_zip("tokens", "tags")).alias("pos", "found"))
+            .select(key, "pos", "found.tokens", "found.tags").toDF(key, "pos", "token", "tag"))
+
+
+def cross_validated_tags(tagged: DataFrame, folds: int = 5) -> DataFrame:
+    """Every token of the hand-tagged sentences with its given tag and the one
+    predicted by a model that has not seen the sentence's fold."""
+    rows = usable_sentences(tagged)
+    fold = F.pmod("sentence_id", F.lit(folds)).cast("int")
+    found = rows.select("sentence_id", "tokens", "tags", predicted_tags(train(tagged, folds), F.col("tokens"), fold).alias("predicted"))
+    return (found.select("sentence_id", F.posexplode(F.arrays_zip("tokens", "tags", "predicted")).alias("pos", "found"))
+            .select("sentence_id", "pos", F.col("found.tokens").alias("token"), F.col("found.tags").alias("tag"), "found.predicted"))

@@ -43,14 +43,14 @@ def approx_top_keywords(occurrences: DataFrame, min_share: float = 0.0075) -> Da
             .select("category", F.col("found.item").alias("keyword"), F.col("found.count").cast("double").alias("occurrences")))
 
 
-_WS = "[ \\t\\n\\x0B\\f\\r]+"
+WHITE_SPACE = "[ \\t\\n\\x0B\\f\\r]+"
 
 
 def shingle_sets(postings: DataFrame, size: int = 3) -> DataFrame:
     """``job_ID``, ``category`` and the sorted distinct ``size``-word shingles
     of ``job_description``; descriptions with fewer words are dropped."""
-    text = F.regexp_replace("job_description", f"^{_WS}|{_WS}$", "")
-    words = F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, _WS))
+    text = F.regexp_replace("job_description", f"^{WHITE_SPACE}|{WHITE_SPACE}$", "")
+    words = F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, WHITE_SPACE))
     with_words = postings.select("job_ID", "category", words.alias("_w")).filter(F.size("_w") >= size)
     # Shingle i joins words i..i+size-1: zip `size` shifted slices of the word
     # array.  The array is referenced only outside lambdas, so it is never
@@ -62,6 +62,18 @@ def shingle_sets(postings: DataFrame, size: int = 3) -> DataFrame:
     return with_words.select("job_ID", "category", F.array_sort(F.array_distinct(shingles)).alias("shingles"))
 
 
+def band_keys(hashes: DataFrame, keys: list[str], bands: int, rows: int) -> DataFrame:
+    """(keys, band, bkey): hashes of the bands of a set's MinHash signature.
+
+    ``hashes`` has a row (keys, h) per shingle.  The minimum of ``xxhash64(h, j)``
+    for each seed j is an aggregate over fixed-width longs, partially aggregated
+    before the shuffle; repeated shingles change nothing.
+    """
+    signed = hashes.groupBy(*keys).agg(*[F.min(F.xxhash64("h", F.lit(j))).alias(f"m{j}") for j in range(bands * rows)])
+    band_hashes = F.array(*[F.xxhash64(*[F.col(f"m{b * rows + i}") for i in range(rows)]) for b in range(bands)])
+    return signed.select(*keys, F.posexplode(band_hashes).alias("band", "bkey"))
+
+
 def near_duplicate_pairs(postings: DataFrame, bands: int = 10, rows: int = 5,
                          min_similarity: float = 0.8) -> DataFrame:
     """Pairs of postings of one category whose shingle sets have Jaccard
@@ -79,18 +91,9 @@ def near_duplicate_pairs(postings: DataFrame, bands: int = 10, rows: int = 5,
     # the signatures, the membership table and the verification lookups.
     keyed = reliable_checkpoint(sets.withColumn("gid", gid))
     members = keyed.select("gid", "category", "job_ID")
-    # MinHash: explode the shingles once and take, per hash seed j, the
-    # minimum of xxhash64(shingle hash, j); a hash aggregate over fixed-width
-    # longs, partially aggregated before the shuffle.  Postings sharing a set
-    # give identical minima, so no deduplication is needed here.
-    n_hash = bands * rows
-    exploded = (keyed.select("gid", "category", F.explode("shingles").alias("s"))
-                .select("gid", "category", F.xxhash64("s").alias("h")))
-    signed = exploded.groupBy("gid", "category").agg(
-        *[F.min(F.xxhash64("h", F.lit(j))).alias(f"m{j}") for j in range(n_hash)])
-    band_hashes = F.array(*[F.xxhash64(*[F.col(f"m{b * rows + i}") for i in range(rows)]) for b in range(bands)])
-    band_keys = signed.select("category", "gid", F.posexplode(band_hashes).alias("band", "bkey"))
-    a, b = band_keys.alias("a"), band_keys.alias("b")
+    exploded = keyed.select("gid", "category", F.explode("shingles").alias("s")).select("gid", "category", F.xxhash64("s").alias("h"))
+    buckets = band_keys(exploded, ["gid", "category"], bands, rows)
+    a, b = buckets.alias("a"), buckets.alias("b")
     candidates = (a.join(b, (F.col("a.category") == F.col("b.category")) & (F.col("a.band") == F.col("b.band"))
                          & (F.col("a.bkey") == F.col("b.bkey")) & (F.col("a.gid") < F.col("b.gid")))
                   .select(F.col("a.category").alias("category"), F.col("a.gid").alias("gid_a"),

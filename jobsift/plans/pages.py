@@ -25,6 +25,12 @@ def crawl_plan(spark: SparkSession, data_dir: str, base: str = schema.DEFAULT_SE
     return crawl.crawl_plan(read_table(spark, data_dir, "crawl_targets"), base)
 
 
+def detail_fetch_plan(spark: SparkSession, data_dir: str, link_prefix: str = schema.DEFAULT_LINK_PREFIX) -> DataFrame:
+    """The posting pages that the crawler still has to fetch."""
+    search, detail = _pages(spark, data_dir)
+    return crawl.detail_fetch_plan(html_pages.extract_cards(search), detail, read_table(spark, data_dir, "posting_store"), link_prefix)
+
+
 def extract_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job cards of the saved search pages."""
     search, _ = _pages(spark, data_dir)

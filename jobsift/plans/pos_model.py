@@ -1,17 +1,21 @@
-"""Part-of-speech tags from a statistical model trained on the store."""
+"""Part-of-speech tags from a model trained on hand-tagged sentences."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsift.operators import keywords as K
-from jobsift.operators.pos_model import tag_with_hmm, train_hmm
+from jobsift.functions import keywords as kw
+from jobsift.operators import pos_model as M
 from jobsift.sources.tables import read_table
 
 
 def pos_tag_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a hidden Markov tagger on the stored descriptions (tokens tagged
-    by the lexicon and rules) and tag every description token with it."""
-    tokens = K.tokenize(read_table(spark, data_dir, "posting_store"))
-    model = train_hmm(K.tag_tokens(tokens, read_table(spark, data_dir, "lexicon")))
-    return tag_with_hmm(tokens, model)
+    """Every token of the stored descriptions with its tag."""
+    texts = read_table(spark, data_dir, "posting_store").select("job_ID", kw.tokens("job_description").alias("tokens"))
+    return M.tag_texts(texts, read_table(spark, data_dir, "tagged_sentences"))
+
+
+def tagger_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Given and predicted tags of the hand-tagged sentences, each predicted by
+    a model trained on the other four fifths."""
+    return M.cross_validated_tags(read_table(spark, data_dir, "tagged_sentences"))

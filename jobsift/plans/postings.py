@@ -15,7 +15,7 @@ from jobsift import schema
 from jobsift.functions.text import normalize_text as normalize_expr
 from jobsift.functions.text import parse_scrape_time
 from jobsift.functions.text import strip_currency as strip_currency_expr
-from jobsift.operators import cleaning, ingest
+from jobsift.operators import cleaning, history, ingest
 from jobsift.sources.tables import read_table
 
 NOW = schema.DEFAULT_NOW
@@ -242,3 +242,25 @@ def staged_company_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir).filter(F.col("company").isNotNull())
     return (raw.groupBy(F.trim(F.lower("company")).alias("company_key"))
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("job_ID").alias("distinct_ids")))
+
+
+def posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every staged posting said, from when to when."""
+    return history.posting_history(_raw(spark, data_dir))
+
+
+_VERSIONED = ", ".join(history.VERSIONED)
+_LEAST = ", ".join(f"min(trim({NORMALIZE_SQL.format(c=c)}, E' \\t\\n\\x0B\\f\\r')) AS {c}" if c in history.CLEANED else f"min({c}) AS {c}"
+                   for c in history.VERSIONED)
+_FILLED = ", ".join(f"last_value({c} IGNORE NULLS) OVER (PARTITION BY job_ID ORDER BY seen ROWS UNBOUNDED PRECEDING) AS {c}"
+                    for c in history.VERSIONED)
+_CHANGED = " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER by_time" for c in history.VERSIONED)
+
+POSTING_HISTORY_SQL = f"""
+WITH sightings AS (SELECT job_ID, {PARSED_TIME_SQL} AS seen, {_LEAST} FROM raw_postings
+                   WHERE job_ID IS NOT NULL AND {PARSED_TIME_SQL} IS NOT NULL GROUP BY job_ID, {PARSED_TIME_SQL}),
+filled AS (SELECT job_ID, seen, {_FILLED} FROM sightings),
+marked AS (SELECT *, row_number() OVER by_time = 1 OR {_CHANGED} AS starts FROM filled WINDOW by_time AS (PARTITION BY job_ID ORDER BY seen))
+SELECT job_ID, CAST(row_number() OVER by_time AS INTEGER) AS version, {_VERSIONED}, seen AS valid_from, lead(seen) OVER by_time AS valid_to
+FROM marked WHERE starts WINDOW by_time AS (PARTITION BY job_ID ORDER BY seen)
+"""

@@ -125,3 +125,23 @@ def test_thousands_of_unclosed_elements(tag):
 
     html = "<div class=jobsearch-jobDescriptionText>" + f"{tag}word " * 5000
     assert html_pages.page_description(html) == " ".join(["word"] * 5000)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_fetch_plan_lists_new_postings_without_a_saved_page(spark, request, which):
+    from jobsift.operators.crawl import detail_fetch_plan
+
+    data_dir = request.getfixturevalue(which)
+    cards = P.extract_cards(spark, data_dir)
+    saved = read_table(spark, data_dir, "detail_pages").select("job_link")
+    store = read_table(spark, data_dir, "posting_store")
+    links, stored = {r.job_link for r in saved.collect()}, {r.job_ID for r in store.select("job_ID").collect()}
+    expected, new = {}, set()
+    for c in cards.collect():
+        if c.job_link.startswith("/") and c.job_link not in links:
+            expected[c.job_link] = max(c.timeScraped, expected.get(c.job_link, c.timeScraped))
+            if c.job_ID and c.job_ID not in stored:
+                new.add(c.job_link)
+    plan = P.detail_fetch_plan(spark, data_dir)
+    assert new and sorted(map(tuple, plan.collect())) == sorted((x, "https://jobs.example.com" + x, expected[x]) for x in new)
+    assert detail_fetch_plan(cards, saved.union(plan.select("job_link")), store).isEmpty()

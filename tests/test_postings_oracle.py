@@ -24,6 +24,7 @@ CASES = [
     (P.posting_lifespan, P.POSTING_LIFESPAN_SQL),
     (P.category_overlap, P.CATEGORY_OVERLAP_SQL),
     (P.staged_company_counts, P.STAGED_COMPANY_COUNTS_SQL),
+    (P.posting_history, P.POSTING_HISTORY_SQL),
 ]
 
 
