@@ -69,7 +69,9 @@ def fit_domains(labelled: DataFrame, text_col: str = "text", domain_col: str = "
     about that many; the choice depends on the text alone.  With fewer than two
     domains there is nothing to tell apart, and every text belongs to the one.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(domain_col).cast("string").alias("domain")).dropna()
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(domain_col).cast("string").alias("domain"))
+    # A filter on each column by itself moves below a join, so that counting the domains shuffles no texts.
+    rows = rows.filter(F.col("text").isNotNull() & F.col("domain").isNotNull())
     sizes = {r.domain: r["n"] for r in rows.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     domains, total = sorted(sizes), sum(sizes.values())
     if len(domains) < 2:
