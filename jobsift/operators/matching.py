@@ -11,13 +11,14 @@ Two physical plans:
   with a per-category top-k (Spark applies the limit before the shuffle),
   extract their keywords, broadcast that small candidate set to the
   requests, and filter the keyword arrays per pair;
-* the *vocabulary plan* (:func:`best_matches`, whole categories): turn the
-  substring test into an equi-join between keyword vocabulary and the
-  substrings of resume words, then add up occurrence counts per pair.
+* the *block plan* (:func:`best_matches`, whole categories): blocks of resumes
+  meet blocks of postings, and each pair of blocks yields only the best.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from jobsift import schema
 from jobsift.functions.text import absolute_link, format_percentage
 from jobsift.operators.keywords import extract_keywords
 from jobsift.session import reliable_checkpoint
-from jobsift.sources.tables import bounded_row_count
+from jobsift.sources.tables import bounded_row_count, checked_broadcast
 
 # Candidate sets up to this many rows are broadcast to the requests.
 CANDIDATE_BROADCAST_ROWS = 200_000
@@ -242,26 +243,25 @@ def skill_gaps(requests: DataFrame, store: DataFrame, decoded: DataFrame,
             .select("resume_id", "category", F.col("rank").cast("int"), "keyword", "occurrences", "postings"))
 
 
-# ---------------------------------------------------------------------------
-# Vocabulary plan: whole-category scoring.
-# ---------------------------------------------------------------------------
+# Whole categories are scored in blocks of so many postings and resumes.
+BLOCK_POSTINGS, BLOCK_RESUMES = 500, 100
 
-# Keywords never hold the six ASCII whitespace characters, so a keyword is a
-# substring of a resume exactly when it is a substring of one of the resume's
-# whitespace-separated words.
-_RESUME_WORD_SPLIT = r"[ \t\n\x0B\f\r]+"
 
-
-def _word_substrings(word: Column, max_len: Column) -> Column:
-    """All substrings of ``word`` with length 1..max_len."""
-    n = F.length(word)
-    return F.flatten(F.transform(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda start: F.transform(
-            F.sequence(F.lit(1), F.greatest(F.least(n - start + 1, max_len), F.lit(1))),
-            lambda ln: F.substring(word, start, ln),
-        ),
-    ))
+def _best_of_block(k: int, resumes: pd.DataFrame, postings: pd.DataFrame) -> pd.DataFrame:
+    """The k best postings of one block for each resume of one block."""
+    postings = postings.sort_values(["time", "job_ID"], ascending=[False, True], ignore_index=True)
+    sizes = postings["keywords"].map(len).to_numpy(int)
+    codes, words = pd.factorize(pd.Series([w for own in postings["keywords"] for w in own], dtype=object))
+    owner = np.repeat(np.arange(len(postings)), sizes)
+    found = []
+    for resume in resumes.itertuples(index=False):
+        held = np.fromiter((word in resume.resume_text for word in words), bool, len(words))
+        matched = np.bincount(owner[held[codes]], minlength=len(postings))
+        score = np.divide(matched, sizes, out=np.full(len(postings), np.nan), where=sizes > 0) * 100.0
+        best = np.argsort(-score, kind="stable")[:k]
+        found.append(postings.loc[best, ["category", "job_ID", "time"]]
+                     .assign(resume_id=resume.resume_id, match_pct=[None if np.isnan(x) else x for x in score[best]]))
+    return pd.concat(found) if found and len(postings) else pd.DataFrame(columns=["category", "job_ID", "time", "resume_id", "match_pct"])
 
 
 def best_matches(requests: DataFrame, store: DataFrame, decoded: DataFrame,
@@ -270,59 +270,32 @@ def best_matches(requests: DataFrame, store: DataFrame, decoded: DataFrame,
     postings of the whole category with the highest score; NULL scores last,
     ties newest first, then job_ID.
 
-    Plan: occurrences (posting, lower-cased keyword, count) and the category
-    vocabulary come from one pass over the postings.  Resume words are
-    expanded into their substrings (up to the longest keyword) and equi-joined
-    to the vocabulary, which replaces the substring test by a hash join.
-    Pairs sharing a matched keyword get summed counts.  Postings without a
-    non-empty match have a resume-independent score (empty keywords always
-    match), so the k best of those per category complete every resume's list
-    exactly, without pairing the resume with the whole category.
+    Each block of resumes meets each block of its category's postings in one
+    task, which looks up every distinct keyword of the block once per resume
+    and returns only the k best.  Blocks have a bounded number of rows however
+    large the category is.
     """
     subs = (requests.select("resume_id", "category").where(F.col("category").isNotNull()).distinct()
             .join(decoded.filter(F.col("error").isNull()).select("resume_id", "resume_text"), "resume_id"))
     subs = reliable_checkpoint(subs)
-    wanted = subs.select("category").distinct()
-    postings = store.join(wanted, "category", "left_semi").select("job_ID", "category", "timeScraped",
-                                                                  "job_description")
-    # One pass over the postings: occurrence counts per (posting, lower-cased
-    # keyword); postings without keywords keep one row with a NULL keyword.
-    occ_all = (extract_keywords(postings, lexicon, stopwords)
-               .select("job_ID", "category", "timeScraped",
-                       F.explode_outer(F.transform("keywords", lambda x: F.lower(x))).alias("keyword"))
-               .groupBy("job_ID", "category", "timeScraped", "keyword").agg(F.count(F.lit(1)).alias("cnt")))
-    occ_all = reliable_checkpoint(occ_all)
-    base = occ_all.groupBy("job_ID", "category", "timeScraped").agg(
-        F.sum(F.when(F.col("keyword").isNotNull(), F.col("cnt")).otherwise(0)).alias("n_keywords"),
-        F.sum(F.when(F.col("keyword") == "", F.col("cnt")).otherwise(0)).alias("n_empty"))
-    occ = occ_all.filter(F.col("keyword") != "").select("job_ID", "category", "keyword", "cnt")
-    vocab = occ.select("keyword").distinct()
-    max_len = occ.agg(F.max(F.length("keyword")).alias("m")).collect()[0]["m"] or 1
-
-    words = (subs.select("resume_id", F.explode(F.split("resume_text", _RESUME_WORD_SPLIT)).alias("word"))
-             .filter(F.col("word") != "").distinct())
-    subs_str = (words.select("resume_id", F.explode(_word_substrings(F.col("word"), F.lit(max_len)))
-                             .alias("keyword")).distinct())
-    resume_kw = subs_str.join(vocab, "keyword")
-    sub_kw = resume_kw.join(subs.select("resume_id", "category"), "resume_id")
-    matched = (sub_kw.join(occ, ["category", "keyword"])
-               .groupBy("resume_id", "category", "job_ID").agg(F.sum("cnt").alias("m")))
-    scored_matched = matched.join(base, ["category", "job_ID"]).select(
-        "resume_id", "category", "job_ID", "timeScraped",
-        ((F.col("m") + F.col("n_empty")) / F.col("n_keywords") * F.lit(100.0)).alias("match_pct"))
-
-    indep_score = F.when(F.col("n_keywords") > 0, F.col("n_empty") / F.col("n_keywords") * F.lit(100.0))
-    w_indep = Window.partitionBy("category").orderBy(
-        indep_score.desc_nulls_last(), F.col("timeScraped").desc(), F.col("job_ID").asc())
-    fill = (base.withColumn("match_pct", indep_score)
-            .withColumn("_r", F.row_number().over(w_indep)).filter(F.col("_r") <= k)
-            .select("category", "job_ID", "timeScraped", "match_pct"))
-    filled = _attach_candidates(subs.select("resume_id", "category"), fill)
-
-    pool = (scored_matched.unionByName(filled)
-            .groupBy("resume_id", "category", "job_ID", "timeScraped")
-            .agg(F.max("match_pct").alias("match_pct")))
+    wanted = subs.groupBy("category").agg(F.ceil(F.count("*") / BLOCK_RESUMES).cast("int").alias("resume_blocks"))
+    blocks = reliable_checkpoint(wanted.join(store.groupBy("category").agg(
+        F.ceil(F.count("*") / BLOCK_POSTINGS).cast("int").alias("posting_blocks")), "category"))
+    blocks = checked_broadcast(blocks)
+
+    def placed(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        """Rows in a block of their own kind, once for each block of the other."""
+        return (rows.join(blocks, "category").withColumn(own, F.pmod(F.xxhash64(key), F.col(own)).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))))
+
+    postings = extract_keywords(store.join(blocks.select("category"), "category", "left_semi"), lexicon, stopwords).select(
+        "job_ID", "category", F.unix_micros("timeScraped").alias("time"), F.transform("keywords", lambda x: F.lower(x)).alias("keywords"))
+    keys = ["category", "resume_blocks", "posting_blocks"]
+    best = (placed(subs, "resume_id", "resume_blocks", "posting_blocks").groupBy(*keys)
+            .cogroup(placed(postings, "job_ID", "posting_blocks", "resume_blocks").groupBy(*keys))
+            .applyInPandas(lambda resumes, rows: _best_of_block(k, resumes, rows),
+                           "category string, job_ID string, time long, resume_id long, match_pct double"))
     w = Window.partitionBy("resume_id", "category").orderBy(
-        F.col("match_pct").desc_nulls_last(), F.col("timeScraped").desc(), F.col("job_ID").asc())
-    return (pool.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+        F.col("match_pct").desc_nulls_last(), F.col("time").desc(), F.col("job_ID").asc())
+    return (best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("resume_id", "category", F.col("rank").cast("int"), "job_ID", "match_pct"))

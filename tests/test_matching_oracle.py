@@ -5,8 +5,12 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from jobsift.operators import matching
 from jobsift.plans import matching as P
+from jobsift.sources.resumes import resume_text
+from jobsift.sources.tables import read_table
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck
 
@@ -49,3 +53,22 @@ def test_results_json_parses_to_reference(spark, request, which):
     rows = duck(data_dir).execute(P.RESULTS_JSON_SQL).fetchall()
     expected = {rid: json.loads(body) for rid, body in rows}
     assert got == expected
+
+
+def test_best_matches_do_not_depend_on_blocks(spark, sf0001, monkeypatch):
+    """Small blocks and a very long keyword (made up for the test) change no score."""
+    requests, store, resumes, lexicon, stopwords = (
+        read_table(spark, sf0001, name) for name in ("match_requests", "posting_store", "resumes", "lexicon", "stopwords"))
+    decoded = resume_text(resumes)
+
+    def scores(postings):
+        found = matching.best_matches(requests, postings, decoded, lexicon, stopwords, k=100_000)
+        return spark_rows(found.select("resume_id", "category", "job_ID", "match_pct"))
+
+    whole = scores(store)
+    long_one = store.limit(1).withColumns({"job_ID": F.lit("job_long"), "job_description": F.lit("x" * 5000)})
+    monkeypatch.setattr(matching, "BLOCK_POSTINGS", 3)
+    monkeypatch.setattr(matching, "BLOCK_RESUMES", 5)
+    found = scores(store.unionByName(long_one))
+    assert whole and {r[3] for r in found if r[2] == "job_long"} == {0.0}
+    assert_same_rows([r for r in found if r[2] != "job_long"], whole)
