@@ -245,6 +245,7 @@ def skill_gaps(requests: DataFrame, store: DataFrame, decoded: DataFrame,
 
 # Whole categories are scored in blocks of so many postings and resumes.
 BLOCK_POSTINGS, BLOCK_RESUMES = 500, 100
+MOST_TASKS = 10_000
 
 
 def _best_of_block(k: int, resumes: pd.DataFrame, postings: pd.DataFrame) -> pd.DataFrame:
@@ -278,19 +279,22 @@ def best_matches(requests: DataFrame, store: DataFrame, decoded: DataFrame,
     subs = (requests.select("resume_id", "category").where(F.col("category").isNotNull()).distinct()
             .join(decoded.filter(F.col("error").isNull()).select("resume_id", "resume_text"), "resume_id"))
     subs = reliable_checkpoint(subs)
+    keys = ["category", "resume_blocks", "posting_blocks"]
     wanted = subs.groupBy("category").agg(F.ceil(F.count("*") / BLOCK_RESUMES).cast("int").alias("resume_blocks"))
     blocks = reliable_checkpoint(wanted.join(store.groupBy("category").agg(
         F.ceil(F.count("*") / BLOCK_POSTINGS).cast("int").alias("posting_blocks")), "category"))
+    # As many tasks as pairs of blocks: their rows are few, but each takes long.
+    tasks = blocks.agg(F.sum(F.col("resume_blocks").cast("long") * F.col("posting_blocks"))).first()[0] or 1
     blocks = checked_broadcast(blocks)
 
     def placed(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
         """Rows in a block of their own kind, once for each block of the other."""
         return (rows.join(blocks, "category").withColumn(own, F.pmod(F.xxhash64(key), F.col(own)).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+                .repartition(min(tasks, MOST_TASKS), *keys))
 
     postings = extract_keywords(store.join(blocks.select("category"), "category", "left_semi"), lexicon, stopwords).select(
         "job_ID", "category", F.unix_micros("timeScraped").alias("time"), F.transform("keywords", lambda x: F.lower(x)).alias("keywords"))
-    keys = ["category", "resume_blocks", "posting_blocks"]
     best = (placed(subs, "resume_id", "resume_blocks", "posting_blocks").groupBy(*keys)
             .cogroup(placed(postings, "job_ID", "posting_blocks", "resume_blocks").groupBy(*keys))
             .applyInPandas(lambda resumes, rows: _best_of_block(k, resumes, rows),
