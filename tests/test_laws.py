@@ -22,10 +22,12 @@ TEXT = st.text(alphabet=st.characters(min_codepoint=0, max_codepoint=0x2FF) | st
 @given(st.lists(TEXT, min_size=1, max_size=20))
 def test_normalising_is_idempotent_and_case_blind(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    out = df.select(normalize_text("v").alias("a"), normalize_text(normalize_text("v")).alias("b"),
+    out = df.select("v", normalize_text("v").alias("a"), normalize_text(normalize_text("v")).alias("b"),
                     normalize_text(F.upper("v")).alias("c")).collect()
     for r in out:
         assert r.a == r.b
+        # Beyond ASCII, upper-casing may give other letters (a ligature becomes two).
+        assert r.a == r.c or not r.v.isascii()
         assert set(r.a) <= set("abcdefghijklmnopqrstuvwxyz0123456789 \t\n\x0b\f\r.,_-")
 
 
