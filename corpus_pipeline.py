@@ -29,7 +29,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Delete repeated runs of lines; a document of which no text is left goes."""
+    """Delete repeated lines; a document of which no text is left goes."""
     found = repeated_lines.drop_repeated_lines(docs)
     left = found.filter((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)

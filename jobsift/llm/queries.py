@@ -68,7 +68,7 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines that an earlier one has."""
+    """Every document without the lines that an earlier one has."""
     return repeated_lines.drop_repeated_lines(read_table(spark, data_dir, "documents"))
 
 

@@ -1,12 +1,7 @@
-"""Deleting runs of lines that an earlier document has already.
+"""Deleting lines that an earlier document, or the same one, has already.
 
-Every document becomes the sequence of its non-blank lines' hashes.  Winnowing
-picks fingerprints from it: of every WINDOW neighbouring groups of GROUP lines,
-the one with the smallest hash.  So any run of GROUP + WINDOW - 1 lines that two
-documents share has a fingerprint in common.  Each fingerprint is compared with
-one place only: the one before it in the same document or, if there is none, its
-first in the corpus.  From there the match is extended line by line both ways,
-and the later run is deleted.
+Only hashes of lines and document keys are shuffled to find lines that several
+documents have.  A document's repeated hashes then meet its text.
 """
 
 from __future__ import annotations
@@ -18,92 +13,57 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.llm.hashing import mix
 from jobsift.llm.tables import row_key, written
 
-GROUP, WINDOW = 2, 2
-#: A line of so many characters is a passage of its own and always a fingerprint.
-LONG_LINE = 250
+#: Characters of which a blank line may consist.
+BLANK = " \t\r\f\v"
 
 
-def fingerprints(hashes: np.ndarray, long: np.ndarray) -> list[tuple[int, int]]:
-    """(fingerprint, line) of the window minima and the long lines."""
-    found = [(int(mix(hashes[i:i + 1])[0]), int(i)) for i in np.flatnonzero(long)]
-    n = len(hashes) - GROUP + 1
-    if n > 0:
-        groups = mix(sum(hashes[i:i + n] * np.uint64(2 * i + 3) for i in range(GROUP)))
-        width = min(WINDOW, n)
-        windows = np.lib.stride_tricks.sliding_window_view(groups, width)
-        found += [(int(groups[i]), int(i)) for i in np.unique(windows.argmin(axis=1) + np.arange(len(windows)))]
-    return found
+def repeated_lines(hashes: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
+    """Which lines are among those of earlier documents or stand earlier in
+    their own."""
+    gone = np.ones(len(hashes), bool)
+    gone[np.unique(hashes, return_index=True)[1]] = False
+    return gone | np.isin(hashes, elsewhere)
 
 
-def _winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        prints, lines, before = [], [], []
-        for hashes, long in zip(batch["hashes"], batch["long"]):
-            found = fingerprints(hashes.values.to_numpy().view(np.uint64), long.values.to_numpy(zero_copy_only=False))
-            prints.append(np.array([x for x, _ in found], np.uint64).view(np.int64))
-            lines.append([x for _, x in found])
-            last: dict[int, int] = {}
-            before.append([])
-            for value, line in found:
-                before[-1].append(last.get(value))
-                last[value] = line
-        yield pa.RecordBatch.from_arrays([batch["id"], batch["key"], pa.array(prints, pa.list_(pa.int64())), pa.array(lines, pa.list_(pa.int32())),
-                                          pa.array(before, pa.list_(pa.int32()))], ["id", "key", "prints", "lines", "before"])
-
-
-def matching_runs(own: np.ndarray, source: np.ndarray, shift: int, lines: list[int]) -> list[int]:
-    """Lines of ``own`` in runs that equal ``source`` ``shift`` lines earlier and
-    hold one of ``lines``."""
-    begin, end = max(0, shift), min(len(own), len(source) + shift)
-    same = own[begin:end] == source[begin - shift:end - shift]
-    run = np.cumsum(~same)
-    return (np.flatnonzero(same & np.isin(run, run[np.array(lines) - begin])) + begin).tolist()
-
-
-def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = zip(batch["hashes"], batch["source_hashes"], batch["shift"].to_pylist(), batch["lines"].to_pylist(), batch["at"])
-        lines = [x[3].values.to_numpy()[matching_runs(x[0].values.to_numpy(), x[1].values.to_numpy(), x[2], x[4])]
-                 for x in ((own, source, shift, at, found) for own, source, shift, found, at in rows)]
-        yield pa.RecordBatch.from_arrays([batch["key"], pa.array(lines, pa.list_(pa.int32()))], ["key", "repeated"])
+def _gone(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """For each document whether each line goes; NULL if all stay."""
+    none = np.zeros(0, np.int64)
+    for documents, repeated in batches:
+        out = []
+        for lines, found in zip(documents, repeated):
+            gone = None
+            if lines.is_valid:
+                full = lines.values.is_valid().to_numpy(zero_copy_only=False)
+                again = repeated_lines(lines.values.drop_null().to_numpy(), found.values.to_numpy() if found.is_valid else none)
+                if again.any():
+                    gone = np.zeros(len(full), bool)
+                    gone[full] = again
+            out.append(gone)
+        yield pa.array(out, pa.list_(pa.bool_()))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with later repeated runs of lines deleted from the text, and
-    ``lines_removed``; a column of this name is replaced.
+    """``docs`` with repeated lines deleted from the text, and ``lines_removed``;
+    a column of this name is replaced.
 
-    Shared runs of three lines or more are found, many of two, and single lines
-    of LONG_LINE characters.  Documents are in the order of their ids, those
-    without an id last.  The first occurrence of a line is never deleted.  Blank
-    lines neither count nor go.  Repeated rows are one document and treated
+    Of equal lines the one in the first document stays, and within a document the
+    first.  Documents are in the order of their ids, those without an id last.
+    Blank lines neither count nor go.  Repeated rows are one document and treated
     alike; NULL texts stay NULL.
     """
     text = F.col(text_col).cast("string")
     lines = F.split(text, "\n", -1)
-    every = F.transform(lines, lambda x, i: F.struct(F.xxhash64(x).alias("hash"), (F.length(x) >= LONG_LINE).alias("long"), i.alias("at"), (F.trim(x) != "").alias("full")))
-    rows = (docs.filter(text.isNotNull()).select(F.coalesce(F.col(id_col), F.lit((1 << 63) - 1)).alias("id"), row_key(id_col, text_col).alias("key"), F.filter(every, lambda x: x["full"]).alias("line")))
-    rows = written(rows.select("id", "key", F.col("line.hash").alias("hashes"), F.col("line.long").alias("long"), F.col("line.at").alias("at")), "line-hashes")
-
-    prints = (rows.select("id", "key", "hashes", "long").mapInArrow(_winnow, "id long, key long, prints array<long>, lines array<int>, before array<int>")
-              .select("id", "key", F.explode(F.arrays_zip("prints", "lines", "before")).alias("found"))
-              .select(F.struct("id", "key", F.col("found.lines").alias("line")).alias("place"), F.col("found.prints").alias("print"), "found.before"))
-    prints = written(prints, "line-fingerprints")
-    new = prints.filter("before is null")
-    firsts = new.groupBy("print").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last").drop("last")
-    key, line = F.col("place.key").alias("key"), F.col("place.line").alias("line")
-    elsewhere = new.join(firsts, "print").filter("place > first").select(key, F.col("first.key").alias("source"), (line - F.col("first.line")).alias("shift"), line)
-    within = prints.filter("before is not null").select(key, key.alias("source"), (line - F.col("before")).alias("shift"), line)
-    matches = elsewhere.union(within).groupBy("key", "source", "shift").agg(F.collect_set("line").alias("lines"))
-    own = rows.select("key", "hashes", "at").dropDuplicates(["key"])
-    repeated = (matches.join(own, "key").join(own.select(F.col("key").alias("source"), F.col("hashes").alias("source_hashes")), "source")
-                .select("key", "hashes", "source_hashes", "shift", "lines", "at").mapInArrow(_extend, "key long, repeated array<int>")
-                .groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("repeated"))).alias("_repeated")))
-    repeated = written(repeated.filter(F.size("_repeated") > 0).withColumnRenamed("key", "_key"), "repeated-lines")
+    hashes = F.transform(lines, lambda x: F.when(F.ltrim(x, F.lit(BLANK)) != "", F.xxhash64(x)))
+    place = F.struct(F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("id"), row_key(id_col, text_col).alias("key"))
+    found = written(docs.select(place.alias("place"), F.explode(F.array_distinct(F.array_compact(hashes))).alias("line")), "line-hashes")
+    firsts = found.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last").drop("last")
+    repeated = found.join(firsts, "line").filter("place > first").groupBy(F.col("place.key").alias("_key")).agg(F.collect_set("line").alias("_repeated"))
     # What is deleted grows with the corpus, so it is never broadcast.
-    rest = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_repeated", i)), "\n")
-    return (docs.withColumn("_key", row_key(id_col, text_col)).join(repeated.hint("merge"), "_key", "left")
-            .withColumns({text_col: F.when(F.col("_repeated").isNull(), text).otherwise(rest), "lines_removed": F.coalesce(F.size("_repeated"), F.lit(0))})
-            .drop("_key", "_repeated"))
+    joined = docs.withColumn("_key", row_key(id_col, text_col)).join(repeated.hint("merge"), "_key", "left")
+    rest = F.array_join(F.filter(lines, lambda _, i: ~F.col("_gone")[i]), "\n")
+    return (joined.withColumn("_gone", F.arrow_udf(_gone, "array<boolean>")(hashes, F.col("_repeated")))
+            .withColumns({text_col: F.when(F.col("_gone").isNull(), text).otherwise(rest),
+                          "lines_removed": F.when(F.col("_gone").isNull(), 0).otherwise(F.size(F.filter("_gone", lambda x: x)))})
+            .drop("_key", "_repeated", "_gone"))

@@ -46,6 +46,12 @@ def test_shared_runs_stay_once(spark):
         assert got[i].lines_removed == len(lines) - len(left[i]) or not lines
 
 
+def test_short_lines_between_different_neighbours_stay_once(spark):
+    rows = [(i, f"own {i}\nall rights reserved\n \t\r\nalso own {i}\nread more\nshare this\nend {i}") for i in range(40)]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in repeated_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: (text, 0) if i == 0 else (f"own {i}\n \t\r\nalso own {i}\nend {i}", 3) for i, text in rows}
+
+
 def test_lines_of_odd_rows(spark):
     long = words(random.Random(1), 60)
     rows = [(1, "a\nb\nc"), (1, "a\nb\nc"), (2, None), (3, ""), (4, "x\n\na\n\nb\nc\n"), (None, "q\na\nb\nc"), (5, long), (6, f"{long}\nend"), (7, "z\n" * 30_000)]
