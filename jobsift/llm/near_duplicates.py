@@ -160,8 +160,10 @@ def _confirm(words: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Ite
             if now != key:
                 yield links()
                 key, ids, sets = now, [], []
-            ids.append(own)
-            sets.append(found)
+            # An id that has a text may have a blank one too.
+            if len(found):
+                ids.append(own)
+                sets.append(found)
     yield links()
 
 

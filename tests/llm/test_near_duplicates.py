@@ -63,6 +63,9 @@ def test_odd_rows(spark):
     rows = [(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (2, long, None), (5, long + " end", "y"), (None, long, "z"), (1, "q r s t u v w", "x"), (9, "q r s t u v w", None)]
     got = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, component_id string")).collect()
     assert sorted((r.doc_id or 0, r.component_id) for r in got) == [(0, None), (1, 1), (1, 1), (1, 1), (2, 2), (5, 2), (9, 1)]
+    blank = [(1, "a b c d e f"), (1, " "), (1, None), (2, "a b c d e f g h i j k l m n o p q r s t u v w x y z"), (3, "b c d e f g h i j k l m n o p q r s t u v w x y z"), (3, ""), (2, "\t")]
+    got = nd.near_duplicates(spark.createDataFrame(blank, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (1, 1), (1, 1), (2, 2), (2, 2), (3, 2), (3, 3)]
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert nd.near_duplicates(empty).collect() == []
 
