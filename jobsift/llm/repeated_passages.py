@@ -1,10 +1,11 @@
 """Deleting repeated passages with content-defined chunks.
 
 A gear hash rolls over each text's bytes and ends a chunk where some of its bits
-are zero.  These bits follow from the last 16 bytes only, so a passage is cut
-alike wherever it stands, and an insertion moves no cut behind it.  Chunks with
-equal digests are the same text; a passage that was there before shows as a row
-of chunks that all occur earlier.
+are zero.  Where WINDOW bytes hold no such place, the least hash among them ends
+one.  The hash follows from the last 16 bytes only, so a passage is cut alike
+wherever it stands, but for a window at either end, and an insertion moves no cut
+far behind it.  Chunks with equal digests are the same text; a passage that was
+there before shows as a row of chunks that all occur earlier.
 
 Only digests and document ids are shuffled to find repeated chunks.  A
 document's repeated digests then meet its text, which is cut into the same
@@ -22,12 +23,15 @@ from pyspark.sql import functions as F
 
 from jobsift.llm.hashing import EXACT_BYTE_VALUE, mix, powers, text_bytes
 
-#: A chunk ends after one byte in 32 on average, where these bits are zero.
+#: A chunk ends where these bits are zero, after one byte in 32 on average.
 CUT_MASK = np.uint32(0b11111 << 11)
+#: Any so many bytes hold a chunk's end, unless they repeat themselves.
+WINDOW = 64
 LONGEST_CHUNK = 1024
 #: Words that a row of repeated chunks must hold to be deleted, and chunks, so
 #: that no accidental equality of two digests deletes anything.  A row's ends lie
-#: up to a chunk inside the passage, so this finds passages of 50 words and more.
+#: up to WINDOW bytes, at the beginning 15 more, inside the passage, so this finds
+#: passages of 50 words and more that have at least 15 words between.
 LEAST_WORDS, LEAST_CHUNKS = 15, 2
 PIECE_BYTES = 1 << 20
 
@@ -43,14 +47,40 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return value
 
 
+def _over_windows(choose: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """``choose`` over every WINDOW neighbouring values, a power of two."""
+    shift = 1
+    while shift < WINDOW:
+        values = choose(values[:-shift], values[shift:])
+        shift *= 2
+    return values
+
+
+def _cuts(data: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Whether a chunk ends after each byte; ``last`` marks the texts' last ones."""
+    value = gear_hashes(data)
+    value[(value & CUT_MASK == 0) | last] = 0
+    value[:-1][(data[1:] & 0xC0) == 0x80] = 0xFFFFFFFF
+    if len(value) < WINDOW:
+        return value == 0
+    least = np.pad(_over_windows(np.minimum, value), WINDOW - 1)
+    cut = value == _over_windows(np.maximum, least)
+    # Of equal hashes in a text that repeats itself only the first one counts.
+    at = np.flatnonzero(cut)
+    again = (np.diff(at) < WINDOW) & (value[at[1:]] == value[at[:-1]]) & (value[at[1:]] != 0)
+    cut[at[1:][again]] = False
+    return cut
+
+
 def chunk_ends(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Where chunks end in texts laid end to end.  No chunk crosses a text's end
     or cuts a character."""
-    cut = np.zeros(len(data) + 1, bool)
+    cut, last = np.zeros(len(data) + 1, bool), np.zeros(len(data) + 1, bool)
+    last[starts[starts > 0] - 1] = True
     for i in range(0, len(data), PIECE_BYTES):
-        begin = max(0, i - 15)
-        piece = gear_hashes(data[begin:i + PIECE_BYTES])[i - begin:]
-        cut[i + 1:i + 1 + len(piece)] = piece & CUT_MASK == 0
+        begin, end = max(0, i - 2 * WINDOW - 15), min(len(data), i + PIECE_BYTES)
+        upto = min(len(data), end + WINDOW)
+        cut[i + 1:end + 1] = _cuts(data[begin:upto], last[begin:upto])[i - begin:end - begin]
     cut[starts] = True
     ends = np.flatnonzero(cut)
     for long in np.flatnonzero(np.diff(ends) > LONGEST_CHUNK):
@@ -115,9 +145,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     Of equal passages the one in the document with the smallest id stays, rows
     without an id being last, and within a document the first.  Passages of 50
-    words and more are found; up to a chunk may stay at either end.  Rows with
-    equal ids count as one document, and repeated rows are treated alike.  NULL
-    texts stay NULL.
+    words and more are found if 15 of the words lie more than 80 bytes from either
+    end, as in all but texts of very short words or ones that repeat themselves
+    within 64 bytes; up to 80 bytes may stay at either end.  Rows with equal ids
+    count as one document, and repeated rows are treated alike.  NULL texts stay
+    NULL.
     """
     text = F.col(text_col).cast("string")
     last = F.shiftright(F.xxhash64(text), 2).bitwiseAND(F.lit((1 << 61) - 1)) + F.lit(1 << 62)

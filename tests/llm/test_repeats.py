@@ -90,6 +90,16 @@ def test_planted_passages_stay_once(spark):
     assert sum(got[i].bytes_removed > 0 for i in later) >= 0.97 * len(later)
 
 
+def test_every_passage_of_fifty_words_is_found():
+    rng = random.Random(8)
+    for _ in range(3000):
+        passage = words(rng, 50)
+        first, second = (f"{words(rng, 20)} {passage} {words(rng, 20)}".encode() for _ in range(2))
+        data = np.frombuffer(first, np.uint8)
+        known = repeated_passages.digests(data, repeated_passages.chunk_ends(data, np.array([0, len(data)])))
+        assert len(second) - len(repeated_passages.without_repeats(second, known)) >= len(passage.encode()) - 160
+
+
 def test_passages_of_odd_rows(spark):
     text = words(random.Random(9), 80)
     rows = [(1, text), (1, text), (2, None), (3, ""), (None, text), (4, "é" * 50_000), (5, "short")]
