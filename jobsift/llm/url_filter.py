@@ -65,7 +65,8 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """(kind, host, score): personalised PageRank of each kind of seed.
 
     ``links`` are (kind, source, target, n), ``seeds`` (kind, host, n).  Stops
-    when no score moves by more than TOLERANCE, or after MOST_ROUNDS.
+    when no host is new and all scores together move by no more than TOLERANCE,
+    or after MOST_ROUNDS.
     """
     share = lambda rows, *keys: rows.join(rows.groupBy(*keys).agg(F.sum("n").alias("total")), [*keys]).withColumn("share", F.col("n") / F.col("total")).drop("n", "total")
     links = written(share(links, "kind", "source"), "host-links")
@@ -75,9 +76,10 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
         passed = (scores.withColumnRenamed("host", "source").join(links, ["kind", "source"])
                   .select("kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score")))
         new = start.union(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        new = written(new.join(scores.withColumnRenamed("score", "old"), ["kind", "host"], "left").withColumn("moved", F.abs(F.col("score") - F.coalesce("old", F.lit(0.0)))).drop("old"), "host-scores")
-        scores = new.drop("moved")
-        if (new.agg(F.max("moved")).first()[0] or 0.0) <= TOLERANCE:
+        new = written(new.join(scores.withColumnRenamed("score", "old"), ["kind", "host"], "left").withColumn("moved", F.abs(F.col("score") - F.coalesce("old", F.lit(0.0)))), "host-scores")
+        scores = new.drop("moved", "old")
+        moved, reached = new.agg(F.sum("moved"), F.count_if(F.col("old").isNull())).first()
+        if not reached and (moved or 0.0) <= TOLERANCE:
             break
     return scores
 

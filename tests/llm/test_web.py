@@ -56,6 +56,12 @@ def test_rules_and_links(spark):
     assert url_filter.judge(pages.limit(0), rules).collect() == []
 
 
+def test_spread_reaches_hosts_behind_a_seed_of_little_weight(spark):
+    links = spark.createDataFrame([("t", "a", "b", 1), ("t", "b", "c", 1)], "kind string, source string, target string, n long")
+    seeds = spark.createDataFrame([("t", "a", 1), ("t", "large", 10_000_000)], "kind string, host string, n long")
+    assert {r.host for r in url_filter.spread(links, seeds).collect()} == {"a", "b", "c", "large"}
+
+
 def test_spread_equals_a_plain_computation(spark):
     links = [("a", "b", 3), ("a", "c", 1), ("b", "c", 1), ("c", "a", 2), ("d", "a", 5)]
     got = {r.host: r.score for r in url_filter.spread(spark.createDataFrame([("t", *x) for x in links], "kind string, source string, target string, n long"),
