@@ -57,9 +57,9 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(column.buffers()[2], np.uint8)[starts[0]:starts[-1]], starts - starts[0]
 
 
-def _hash_piece(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_piece(data: np.ndarray, breaks: np.ndarray, blank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and start of each word in ``data``; a word also ends at ``breaks``."""
-    inside = ~_BLANK[data]
+    inside = ~blank[data]
     fresh = np.ones(len(data) + 1, bool)
     fresh[1:-1] = ~inside[:-1]
     fresh[breaks] = True
@@ -73,8 +73,9 @@ def _hash_piece(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.nd
     return mix((total[last] - before) * down[first]), first
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of every text, and where each text's words start.
+def word_hashes(data: np.ndarray, starts: np.ndarray, blank: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of every text, and where each text's words start;
+    ``blank`` tells for each byte whether it parts words.
 
     Works through pieces of about a megabyte that end at a blank, so memory
     follows the words and not a multiple of the bytes.
@@ -83,14 +84,14 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     while at < len(data):
         end = at + PIECE_BYTES
         while end < len(data):
-            blank = np.flatnonzero(_BLANK[data[end - 4096:end]])
-            if len(blank):
-                end += int(blank[-1]) - 4096 + 1
+            found = np.flatnonzero(blank[data[end - 4096:end]])
+            if len(found):
+                end += int(found[-1]) - 4096 + 1
                 break
             end += PIECE_BYTES
         end = min(end, len(data))
         breaks = starts[np.searchsorted(starts, at):np.searchsorted(starts, end)] - at
-        got, first = _hash_piece(data[at:end], breaks)
+        got, first = _hash_piece(data[at:end], breaks, blank)
         hashes.append(got)
         firsts.append(first + at)
         at = end

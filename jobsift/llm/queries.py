@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import byte_bpe, exact_duplicates, language_id, mixing, repeated_lines, repeated_passages, url_filter, vector_search
+from jobsift.llm import byte_bpe, decontamination, exact_duplicates, language_id, mixing, repeated_lines, repeated_passages, url_filter, vector_search
 from jobsift.llm import near_duplicates as near
 from jobsift.sources.tables import read_table
 
@@ -95,3 +95,12 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     model = mixing.fit_domains(labelled_domains(spark, data_dir))
     rates = mixing.document_rates(read_table(spark, data_dir, "documents"), model, DOMAIN_TARGETS)
     return rates.select(F.col("id").alias("doc_id"), "n_tokens", "rate", *(F.col("posteriors")[i].alias(name) for i, name in enumerate(model.domains)))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items, by runs of ten words,
+    and in which."""
+    found = decontamination.find_items(read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["last"] - span["first"] + 1)
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
