@@ -61,6 +61,46 @@ def test_lines_of_odd_rows(spark):
     assert repeated_lines.drop_repeated_lines(docs.limit(0)).collect() == []
 
 
+def plain_deletion(docs, window):
+    """What is left when every run of ``window`` lines seen before is deleted."""
+    seen, left = set(), {}
+    for i in sorted(docs):
+        lines = [(at, x) for at, x in enumerate(docs[i]) if x.strip()]
+        gone = set()
+        for at in range(len(lines) - window + 1):
+            run = tuple(x for _, x in lines[at:at + window])
+            if run in seen:
+                gone.update(at for at, _ in lines[at:at + window])
+            seen.add(run)
+        left[i] = [x for at, x in enumerate(docs[i]) if at not in gone]
+    return left
+
+
+@pytest.mark.parametrize("window", [1, 2, 4])
+def test_runs_go_as_by_a_plain_loop(spark, window):
+    rng = random.Random(11)
+    shared = [words(rng, 3) for _ in range(30)]
+    docs = {}
+    for i in range(150):
+        lines = []
+        for _ in range(rng.randint(1, 6)):
+            at = rng.randrange(30)
+            lines += rng.choice([[words(rng, 2)], shared[at:at + rng.randint(1, 9)], ["", "common"], ["common"] * 5])
+        docs[i] = lines
+    rows = [(i, "\n".join(lines), f"id {i}", i, "k") for i, lines in docs.items()]
+    found = repeated_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, _id string, key long, _repeated string"), window=window)
+    assert found.columns == ["doc_id", "text", "_id", "key", "_repeated", "lines_removed"]
+    left = plain_deletion(docs, window)
+    assert {tuple(r) for r in found.collect()} == {(i, "\n".join(left[i]), f"id {i}", i, "k", len(docs[i]) - len(left[i])) for i in docs}
+
+
+def test_every_window_holds_a_fingerprint():
+    lines = np.random.default_rng(1).integers(0, 20, 500)
+    for window in (1, 3, 8):
+        at = repeated_lines.fingerprints(lines, window)
+        assert at[0] < window and np.diff(at).max() <= window and at[-1] >= len(lines) - window
+
+
 def test_chunks_do_not_depend_on_what_stands_before():
     rng = random.Random(2)
     passage = words(rng, 400).encode()
