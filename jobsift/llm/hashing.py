@@ -8,6 +8,8 @@ running sum instead of a loop over words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -100,13 +102,22 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, blank: np.ndarray = _BLANK
     return np.concatenate(hashes), np.searchsorted(np.concatenate(firsts), starts)
 
 
-def shingle_sets(column: pa.Array, words: int):
+def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     """For each text its sorted distinct hashes of ``words`` consecutive words.
 
     A text with fewer words gives one hash of all of them; one without words
-    gives none.
+    gives none.  Texts are hashed in runs of about PIECE_BYTES.
     """
-    hashes, starts = word_hashes(*text_bytes(column))
+    data, starts = text_bytes(column)
+    at = 0
+    while at < len(column):
+        upto = max(at + 1, int(np.searchsorted(starts, starts[at] + PIECE_BYTES, side="right")) - 1)
+        yield from _shingle_sets(data[starts[at]:starts[upto]], starts[at:upto + 1] - starts[at], words)
+        at = upto
+
+
+def _shingle_sets(data: np.ndarray, starts: np.ndarray, words: int) -> Iterator[np.ndarray]:
+    hashes, starts = word_hashes(data, starts)
     n = max(len(hashes) - words + 1, 0)
     runs = np.zeros(n, np.uint64)
     for i in range(words):

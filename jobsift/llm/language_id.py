@@ -13,11 +13,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+from jobsift.llm.tables import with_fields
 
 BUCKETS = 1 << 15
 LONGEST = 4
@@ -29,7 +29,9 @@ UNKNOWN = "und"
 
 _FACTOR = 0x9E3779B1
 _PLAIN = np.array([i if chr(i).isalpha() else 32 for i in range(128)], np.uint32)
-PREDICTION = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+PREDICTION = "struct<lang_pred: string, score: double, surprise: double>"
+#: Texts that are scored together.
+ROWS = 256
 
 
 def ngrams(parts: list[str]) -> np.ndarray:
@@ -82,17 +84,26 @@ class LanguageModel:
 
     langs: list[str]
     weights: np.ndarray
-    prior: np.ndarray
-
-    def posteriors(self, texts: list[str]) -> np.ndarray:
-        """Probability of each language for each text."""
-        totals = np.tile(self.prior, (len(texts), 1))
+    #: Mean log probability of an n-gram in a text of each language, and its
+    #: standard deviation.
+    usual: np.ndarray
+    spread: np.ndarray
+
+    def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text the likeliest language, its probability and how much less
+        likely than usual the text's n-grams are in it."""
+        totals, sizes = np.zeros((len(texts), len(self.langs))), np.zeros(len(texts))
         for at, parts in pieces(texts):
-            begins = np.cumsum([0, *map(len, parts[:-1])])
+            lengths = list(map(len, parts))
+            np.add.at(sizes, at, LONGEST * np.array(lengths))
+            begins = np.cumsum([0, *lengths[:-1]])
             for row in ngrams(parts):
                 np.add.at(totals, at, np.add.reduceat(self.weights[row], begins, axis=0, dtype=np.float64))
         odds = np.exp(totals - totals.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+        best = odds.argmax(axis=1)
+        rows = np.arange(len(texts))
+        surprise = (self.usual[best] - totals[rows, best] / np.maximum(sizes, 1)) / self.spread[best]
+        return best, odds[rows, best] / odds.sum(axis=1), surprise
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_rows: int = TRAINING_ROWS) -> LanguageModel:
@@ -111,27 +122,33 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max
     counts[found["bucket"], found["lang"].map(langs.index)] = found["n"]
     totals = counts.sum(axis=0)
     weights = np.log(counts + 0.5) - np.log(totals + 0.5 * BUCKETS)
-    return LanguageModel(langs, weights.astype(np.float32), np.zeros(len(langs)))
+    share = counts / np.maximum(totals, 1)
+    usual = (share * weights).sum(axis=0)
+    return LanguageModel(langs, weights.astype(np.float32), usual, np.sqrt((share * (weights - usual) ** 2).sum(axis=0)))
 
 
 def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the probability of that
-    language from 0 to 1; columns of these names are replaced.
-
-    Whole texts are scored.  A text that is NULL or has no letter is ``und``
-    with score 0, as is every text if the model knows no language.
+    """``docs`` with ``lang_pred``, ``score`` and ``surprise``; columns of these
+    names are replaced.
+
+    ``score`` is the probability of the language, from 0 to 1, if the text is in
+    one that the model knows.  ``surprise`` tells whether it is: how many standard
+    deviations of an n-gram's log probability the text's mean lies below that of
+    the labelled texts.  Whole texts are scored.  A text that is NULL or has no
+    letter is ``und`` with score 0 and no surprise, as is every text if the model
+    knows no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf(PREDICTION)
-    def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(PREDICTION)
+    def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            odds = shared.value.posteriors([x or "" for x in batch])
-            best = odds.argmax(axis=1)
-            yield pd.DataFrame({"lang_pred": np.array(shared.value.langs, object)[best], "score": odds[np.arange(len(best)), best]})
+            parts = [shared.value.predict([x or "" for x in batch[i:i + ROWS].to_pylist()]) for i in range(0, len(batch), ROWS)]
+            best, score, surprise = (np.concatenate(x) for x in zip(*parts))
+            langs = pa.array(shared.value.langs, pa.string()).take(pa.array(best))
+            yield pa.StructArray.from_arrays([langs, pa.array(score), pa.array(surprise)], ["lang_pred", "score", "surprise"])
 
     text = F.col(text_col).cast("string")
-    unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    known = F.when(text.rlike(r"\p{L}"), predicted(text)).otherwise(unknown) if model.langs else unknown
-    found = docs.withColumn("_language", known)
-    return found.withColumns({"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")}).drop("_language")
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("surprise"))
+    known = F.when(text.rlike(r"\p{L}"), predicted.asNondeterministic()(text)).otherwise(unknown) if model.langs else unknown
+    return with_fields(docs, known, ["lang_pred", "score", "surprise"])

@@ -126,7 +126,7 @@ def sample_by_rate(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id", te
     A rate of 2.3 gives two copies, and a third with a chance of 0.3; the choice
     depends on the row alone, so it is the same in every run.
     """
-    chance = F.pmod(F.xxhash64("_key", F.lit("mix")), F.lit(1_000_000)) / 1_000_000
-    copies = rates.select(F.col("key").alias("_key"), "rate").dropDuplicates(["_key"]).withColumn("_copies", F.floor(F.col("rate") + chance).cast("int")).drop("rate")
-    return (docs.withColumn("_key", row_key(id_col, text_col)).join(copies.filter("_copies > 0"), "_key")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_key", "_copies", "_copy"))
+    chance = F.pmod(F.xxhash64("key", F.lit("mix")), F.lit(1_000_000)) / 1_000_000
+    copies = rates.select("key", "rate").dropDuplicates(["key"]).select("key", F.floor(F.col("rate") + chance).cast("int").alias("copies")).filter("copies > 0")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), row_key(id_col, text_col).alias("key")).join(copies, "key")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -24,14 +24,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from jobsift.operators.components import connected_components
-from jobsift.llm.hashing import mix, shingle_sets
+from jobsift.llm.hashing import mix, shingle_sets, text_bytes
 from jobsift.llm.tables import written
 
 BANDS, ROWS = 64, 8
@@ -39,8 +38,10 @@ BANDS, ROWS = 64, 8
 SKETCH_BYTES = 256
 #: Candidate pairs whose signatures agree in a smaller share are dropped.
 LEAST_AGREEMENT = 0.4
+#: Bands and agreement find all links of this overlap and more.
+LEAST_PERCENT = 80
 #: Shingles of one block of a component; a task holds two blocks.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 
 _RANDOM = np.random.default_rng(8)
 _FACTOR = _RANDOM.integers(0, 1 << 31, BANDS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -85,11 +86,11 @@ def _sketch(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                 ["id", "n_shingles", "set_one", "set_two", "bands", "sketch"])
 
 
-@F.pandas_udf(DoubleType())
-def _agreement(left: pd.Series, right: pd.Series) -> pd.Series:
+@F.arrow_udf(DoubleType())
+def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
     """Share of equal bytes of two signatures."""
-    rows = [np.frombuffer(b"".join(side), np.uint8).reshape(-1, SKETCH_BYTES) for side in (left, right)]
-    return pd.Series((rows[0] == rows[1]).mean(axis=1))
+    rows = [text_bytes(side)[0].reshape(-1, SKETCH_BYTES) for side in (left, right)]
+    return pa.array((rows[0] == rows[1]).mean(axis=1))
 
 
 def _candidate_pairs(sets: DataFrame) -> DataFrame:
@@ -122,9 +123,12 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     that a group of copies takes few comparisons.
     """
     sizes = np.array([len(s) for s in sets])
-    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    shingles = np.concatenate(sets)
+    known = np.unique(shingles)
+    codes = np.searchsorted(known, shingles).astype(np.int32)
+    del shingles
     begins = np.cumsum(sizes) - sizes
-    mark = np.zeros(codes.max() + 1, bool)
+    mark = np.zeros(len(known), bool)
     rest, rest_codes, out = np.arange(len(sets)), codes, []
     while len(rest) > 1:
         root = int(rest[0])
@@ -183,6 +187,8 @@ def _confirmed_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words:
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """One row (id, n_shingles, component_id) per row of ``docs``.
 
+    ``percent`` is 80 at least, as the bands would miss links of less.
+
     ``component_id`` is the smallest id reached over links, the own one
     included.  Shingles are ``words`` consecutive words of the lower-cased
     text (A-Z only); a shorter text is one shingle.  A text that is NULL,
@@ -190,6 +196,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     one document with the links of all of them.  A row without an id takes no
     part: its ``component_id`` is NULL.
     """
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must be between {LEAST_PERCENT} and 100, not {percent}")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = written(docs.mapInArrow(lambda batches: _sketch(words, batches),
                                        "id long, n_shingles long, set_one long, set_two long, bands array<long>, sketch binary"), "sketches")

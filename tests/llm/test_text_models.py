@@ -59,9 +59,9 @@ def test_language_posteriors_do_not_depend_on_the_batch(spark, monkeypatch):
     model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"))
     assert model.langs == ["en", "fr"]
     texts = ["the dog", "et le", "", "the " * 1000]
-    together = model.posteriors(texts)
-    assert np.allclose(together, np.vstack([model.posteriors([x]) for x in texts]))
-    assert together[0, 0] > 0.5 > together[1, 0]
+    together = model.predict(texts)
+    assert np.allclose(together, np.hstack([model.predict([x]) for x in texts]))
+    assert together[0][:2].tolist() == [0, 1]
 
 
 def test_language_odd_rows(spark):
@@ -92,3 +92,14 @@ def test_exact_duplicates_even_if_hashes_collide(spark, hashed, keep, best):
     got = exact_duplicates.exact_duplicates(docs, keep=keep, hashed=hashed).collect()
     assert sorted(map(tuple, got), key=str) == expected_duplicates(best)
     assert exact_duplicates.exact_duplicates(docs.limit(0)).collect() == []
+
+
+def test_texts_in_unlearned_languages_surprise(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    model = language_id.fit(docs)
+    others = ["Это простой текст о погоде и людях", "Tämä on suomenkielinen teksti, jossa puhutaan säästä", "xkq zvbw qqpz jhgf trwq plmk"]
+    asked = spark.createDataFrame([(x, "mine") for x in others], "text string, _language string")
+    found = language_id.predict(asked, model).collect()
+    assert min(r.surprise for r in found) > 1.2 and {r._language for r in found} == {"mine"}
+    learned = language_id.predict(docs, model).agg({"surprise": "max"}).first()[0]
+    assert learned < 0.95
