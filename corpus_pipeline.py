@@ -15,16 +15,19 @@ from jobsift.llm.tables import written
 from jobsift.sources.tables import read_table
 
 LEAST_LANGUAGE_SCORE = 0.5
+#: Texts in a language of the labelled documents stay below 0.95, those in others
+#: and random letters lie above 1.2.
+MOST_LANGUAGE_SURPRISE = 1.1
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that have a recognisable language.
 
     A text without letters has none, nor one where no language is likelier than
-    all others together.
+    all others together, nor one whose letters follow each other as in none of them.
     """
     found = language_id.predict(docs, language_id.fit(docs))
-    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE) & (F.col("surprise") <= MOST_LANGUAGE_SURPRISE)
     return found.filter(known).select(docs.columns)
 
 
