@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from jobsift import schema
 from jobsift.operators import cleaning
+from jobsift.session import reliable_checkpoint
 
 REJECT_REASONS = ["duplicate", "missing_field", "bad_time", "bad_link", "too_long", "already_stored"]
 
@@ -77,8 +78,14 @@ def ingest_report(raw: DataFrame, store: DataFrame, now: str = schema.DEFAULT_NO
             .withColumn("total", F.col("inserted") + F.lit(store_rows)))
 
 
-def quarantine_rejects(raw: DataFrame, store: DataFrame, now: str = schema.DEFAULT_NOW) -> DataFrame:
-    """Every staged row ingest would not store, with the first rule it fails.
+def _row_hash():
+    """256 bits of a row's nine columns; equal rows share them, NULLs included."""
+    return F.sha2(F.concat(*(F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in schema.POSTING_COLUMNS)), 256)
+
+
+def counted_rejects(raw: DataFrame, store: DataFrame, now: str = schema.DEFAULT_NOW) -> DataFrame:
+    """The different staged rows ingest would not store, with the first rule each
+    fails and how many copies it stands for (``rejected``).
 
     Exact copies are counted rather than kept one by one: within each batch
     the distinct rows carry their multiplicity; the dedup survivor's group
@@ -86,12 +93,12 @@ def quarantine_rejects(raw: DataFrame, store: DataFrame, now: str = schema.DEFAU
     duplicates.  The survivor goes through the row rules in ingest order.
     """
     cols = schema.POSTING_COLUMNS
-    counted = raw.groupBy("batch_id", *cols).agg(F.count(F.lit(1)).alias("_n"))
-    survivors = cleaning.dedup_postings(counted.select("batch_id", *cols), ["batch_id"]) \
-        .withColumn("_survivor", F.lit(True))
-    cond = [counted["batch_id"] == survivors["batch_id"]] + [counted[c].eqNullSafe(survivors[c]) for c in cols]
-    marked = counted.join(survivors, cond, "left").select(
-        counted["*"], F.coalesce(survivors["_survivor"], F.lit(False)).alias("_survivor"))
+    counted = (raw.groupBy("batch_id", _row_hash().alias("_row"))
+               .agg(F.first(F.struct(*cols)).alias("_first"), F.count(F.lit(1)).alias("_n")).select("batch_id", "_row", "_first.*", "_n"))
+    counted = reliable_checkpoint(counted)
+    survivors = (cleaning.dedup_postings(counted.select("batch_id", *cols), ["batch_id"])
+                 .select("batch_id", _row_hash().alias("_row"), F.lit(True).alias("_survivor")))
+    marked = counted.join(survivors, ["batch_id", "_row"], "left").withColumn("_survivor", F.coalesce("_survivor", F.lit(False)))
 
     # Reasons for a survivor, in the order ingest applies its rules.
     cleaned = (marked.transform(cleaning.fill_defaults)
@@ -114,18 +121,23 @@ def quarantine_rejects(raw: DataFrame, store: DataFrame, now: str = schema.DEFAU
               .when(F.col("_stored_id").isNotNull(), F.lit("already_stored")))
     with_reason = checked.select("batch_id", "job_ID", F.col("_raw_time").alias("timeScraped"),
                                  "_n", "_survivor", reason.alias("_reason"))
-    dup_copies = F.when(F.col("_survivor"), F.col("_n") - 1).otherwise(F.col("_n"))
-    entries = F.concat(
-        F.array_repeat(F.lit("duplicate"), dup_copies.cast("int")),
-        F.when(F.col("_survivor") & F.col("_reason").isNotNull(), F.array(F.col("_reason")))
-         .otherwise(F.array().cast("array<string>")),
-    )
-    return with_reason.select("batch_id", "job_ID", F.explode(entries).alias("reason"), "timeScraped")
+    duplicates = F.when(F.col("_survivor"), F.col("_n") - 1).otherwise(F.col("_n"))
+    return (with_reason.select("batch_id", "job_ID", "timeScraped", F.lit("duplicate").alias("reason"), duplicates.alias("rejected"))
+            .unionByName(with_reason.filter("_survivor and _reason is not null")
+                         .select("batch_id", "job_ID", "timeScraped", F.col("_reason").alias("reason"), F.lit(1).cast("long").alias("rejected")))
+            .filter("rejected > 0"))
+
+
+def quarantine_rejects(raw: DataFrame, store: DataFrame, now: str = schema.DEFAULT_NOW) -> DataFrame:
+    """Every staged row ingest would not store, with the first rule it fails; each
+    exact copy is a row."""
+    rejects = counted_rejects(raw, store, now)
+    return rejects.select("batch_id", "job_ID", "reason", "timeScraped", F.explode(F.sequence(F.lit(1), F.col("rejected"))).alias("_copy")).drop("_copy")
 
 
 def rejection_counts(rejects: DataFrame) -> DataFrame:
-    """Rejected rows per batch and reason."""
-    return rejects.groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+    """Rejected rows per batch and reason, from :func:`counted_rejects`."""
+    return rejects.groupBy("batch_id", "reason").agg(F.sum("rejected").alias("rejected"))
 
 
 def quality_audit(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -176,24 +188,22 @@ def backfill_store(store, raw: DataFrame, now: str = schema.DEFAULT_NOW):
     """Ingest every staged batch into ``store`` in landing order.
 
     The rows each batch adds are computed set-wise (:func:`backfill`) and
-    materialised once.  They are then appended batch by batch in landing
-    order, so the store always holds a prefix of the batch sequence.  Returns
+    written once, in a folder for each batch.  The folders are then appended in
+    landing order, so the store always holds a prefix of the batch sequence.  Returns
     the added rows (with ``batch_id``) and ``(batch_id, inserted, total)`` in
     landing order, which the store's report table keeps.
     """
-    from jobsift.sources.store import materialize
-
-    added = materialize(store.spark, backfill(raw, store.read(), now), "backfill")
-    before = store.read().count()
+    added, folders = store.stage_by_batch(backfill(raw, store.read(), now))
+    total = store.read().count()
     counts = {r["batch_id"]: r["n"] for r in
               added.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     order = [r["batch_id"] for r in
              batch_order(raw).orderBy("first_landed", "batch_id").select("batch_id").collect()]
-    report, total = [], before
+    report = []
     for batch_id in order:
         inserted = counts.get(batch_id, 0)
         if inserted:
-            store.append(added.filter(F.col("batch_id") == batch_id))
+            store.append_staged(folders, batch_id)
         total += inserted
         report.append((batch_id, inserted, total))
     store.report(report)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.operators.components import connected_components
+from jobsift.operators.joins import join_counted
 from jobsift.operators.sketches import WHITE_SPACE, band_keys, shingle_sets
 from jobsift.session import reliable_checkpoint
 
@@ -44,10 +45,12 @@ def distinct_openings(postings: DataFrame, least_similarity: float = 0.7) -> Dat
     long_enough = F.size(F.split("job_description", " ")) >= 3
     keyed = rows.withColumn("text", F.when(long_enough, F.sha2("job_description", 256)))
     texts = reliable_checkpoint(keyed.filter("text is not null").groupBy("text")
-                                .agg(F.min("job_ID").alias("job_ID"), F.first("job_description").alias("job_description")))
+                                .agg(F.min("job_ID").alias("job_ID"), F.first("job_description").alias("job_description"), F.count("*").alias("n")))
     groups = connected_components(_similar_texts(texts, least_similarity), "centre", "job_ID")
-    openings = (texts.select("text", F.col("job_ID").alias("node")).join(groups, "node", "left")
-                .select("text", F.coalesce("component", "node").alias("opening_id")))
-    found = reliable_checkpoint(keyed.select("job_ID", "text").join(openings, "text", "left")
-                                .select("job_ID", F.coalesce("opening_id", "job_ID").alias("opening_id")))
-    return found.join(found.groupBy("opening_id").agg(F.count("*").alias("postings")), "opening_id").select("job_ID", "opening_id", "postings")
+    openings = reliable_checkpoint(texts.select("text", "n", F.col("job_ID").alias("node")).join(groups, "node", "left")
+                                   .select("text", "n", F.coalesce("component", "node").alias("opening_id")))
+    short = keyed.filter("text is null").select("job_ID", F.col("job_ID").alias("opening_id"), F.lit(1).cast("long").alias("postings"))
+    sizes = reliable_checkpoint(openings.groupBy("opening_id").agg(F.sum("n").alias("postings")))
+    # A text or opening that makes up much of the input is looked up where its rows lie.
+    opened = reliable_checkpoint(join_counted(reliable_checkpoint(keyed.filter("text is not null").select("job_ID", "text")), openings, "text", "n").drop("text"))
+    return join_counted(opened, sizes.withColumn("n", F.col("postings")), "opening_id", "n").select("job_ID", "opening_id", "postings").unionByName(short)

@@ -74,6 +74,25 @@ def band_keys(hashes: DataFrame, keys: list[str], bands: int, rows: int) -> Data
     return signed.select(*keys, F.posexplode(band_hashes).alias("band", "bkey"))
 
 
+#: Sets of one bucket that are paired in a task, with as many others.
+BLOCK_SETS = 500
+
+
+def _pairs_by_blocks(buckets: DataFrame) -> DataFrame:
+    """(category, gid_a, gid_b) of the sets that share a bucket.
+
+    A bucket's sets are dealt out to blocks, and each pair of blocks is a key of
+    its own, so the pairs of a large bucket come from many tasks.
+    """
+    keys = ["category", "band", "bkey"]
+    sizes = buckets.groupBy(*keys).agg(F.count("*").alias("n")).filter("n > 1").select(*keys, F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"))
+    placed = buckets.join(sizes, keys).withColumn("block", F.pmod(F.xxhash64("gid"), F.col("blocks")).cast("int"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    left = placed.select(*keys, F.col("gid").alias("gid_a"), F.col("block").alias("row"), F.explode(every).alias("column"))
+    right = placed.select(*keys, F.col("gid").alias("gid_b"), F.explode(every).alias("row"), F.col("block").alias("column"))
+    return left.join(right, [*keys, "row", "column"]).filter("gid_a < gid_b").select("category", "gid_a", "gid_b")
+
+
 def near_duplicate_pairs(postings: DataFrame, bands: int = 10, rows: int = 5,
                          min_similarity: float = 0.8) -> DataFrame:
     """Pairs of postings of one category whose shingle sets have Jaccard
@@ -93,12 +112,7 @@ def near_duplicate_pairs(postings: DataFrame, bands: int = 10, rows: int = 5,
     members = keyed.select("gid", "category", "job_ID")
     exploded = keyed.select("gid", "category", F.explode("shingles").alias("s")).select("gid", "category", F.xxhash64("s").alias("h"))
     buckets = band_keys(exploded, ["gid", "category"], bands, rows)
-    a, b = buckets.alias("a"), buckets.alias("b")
-    candidates = (a.join(b, (F.col("a.category") == F.col("b.category")) & (F.col("a.band") == F.col("b.band"))
-                         & (F.col("a.bkey") == F.col("b.bkey")) & (F.col("a.gid") < F.col("b.gid")))
-                  .select(F.col("a.category").alias("category"), F.col("a.gid").alias("gid_a"),
-                          F.col("b.gid").alias("gid_b"))
-                  .distinct())
+    candidates = _pairs_by_blocks(reliable_checkpoint(buckets)).distinct()
     # Shingle sets of candidate groups only, one row per set id.
     wanted = (candidates.select(F.col("gid_a").alias("gid"))
               .unionByName(candidates.select(F.col("gid_b").alias("gid"))).distinct())

@@ -215,7 +215,7 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected staged rows per batch and reason."""
-    rejects = ingest.quarantine_rejects(_raw(spark, data_dir), _store_df(spark, data_dir), NOW)
+    rejects = ingest.counted_rejects(_raw(spark, data_dir), _store_df(spark, data_dir), NOW)
     return ingest.rejection_counts(rejects)
 
 
@@ -233,7 +233,7 @@ def union_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_postings_csv(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
-    """One staged batch written as a pipe-separated file with a header into a
+    """One staged batch written as pipe-separated files with a header into a
     staging folder (replacing what it held); returns the rows read back."""
     raw = _raw(spark, data_dir)
     batch = earliest_batch(raw) if batch_id is None else batch_id

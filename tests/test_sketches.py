@@ -112,3 +112,16 @@ def test_near_duplicates_on_planted_copies(spark):
     for pair, sim in got.items():
         assert sim >= 0.6 and abs(sim - exact[pair]) < 1e-12
     assert not any(a.endswith("d") or b.endswith("d") for a, b in got)
+
+
+def test_large_buckets_are_paired_in_blocks(spark, monkeypatch):
+    # One made-up description with a changed word in each of 60 copies.
+    from jobsift.operators import sketches
+
+    words = [f"w{i}" for i in range(200)]
+    rows = [(f"job_{i:02}", "data engineer", " ".join([*words[:3 * i], "changed", *words[3 * i + 1:]])) for i in range(60)]
+    df = spark.createDataFrame(rows, "job_ID string, category string, job_description string")
+    whole = sorted(map(tuple, sketches.near_duplicate_pairs(df).collect()))
+    monkeypatch.setattr(sketches, "BLOCK_SETS", 4)
+    assert sorted(map(tuple, sketches.near_duplicate_pairs(df).collect())) == whole
+    assert len(whole) == 60 * 59 // 2
