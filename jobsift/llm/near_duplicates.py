@@ -35,13 +35,13 @@ from jobsift.llm.tables import written
 
 BANDS, ROWS = 64, 8
 #: Minima of which one byte each is kept to compare two signatures.
-SKETCH_BYTES = 256
+SKETCH_BYTES = 128
 #: Candidate pairs whose signatures agree in a smaller share are dropped.
 LEAST_AGREEMENT = 0.4
 #: Bands and agreement find all links of this overlap and more.
 LEAST_PERCENT = 80
 #: Shingles of one block of a component; a task holds two blocks.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 2_000_000
 
 _RANDOM = np.random.default_rng(8)
 _FACTOR = _RANDOM.integers(0, 1 << 31, BANDS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)

@@ -151,7 +151,9 @@ def assemble_captures(found: DataFrame) -> DataFrame:
              .join(direct.union(over_third).distinct(), "record_id").groupBy("capture_id")
              .agg(*(F.array_sort(F.collect_list(F.when(F.col("record_type") == kind, F.col("record")))).alias(name)
                     for kind, name in (("request", "requests"), ("metadata", "metadata")))))
-    originals = captured.filter("record_type <> 'revisit'").select(F.col("record_id").alias("refers_to"), whole.alias("original"))
-    return (captured.select(F.col("record_id").alias("capture_id"), "refers_to", whole.alias("captured"))
-            .join(parts, "capture_id", "left").join(originals, "refers_to", "left")
+    originals = captured.filter("record_type <> 'revisit'").select(F.col("record_id").alias("sought"), whole.alias("original"))
+    # Captures that refer to none seek a name of their own, as NULLs would all meet in one task.
+    sought = F.coalesce("refers_to", F.concat(F.lit("none "), F.col("record_id")))
+    return (captured.select(F.col("record_id").alias("capture_id"), sought.alias("sought"), whole.alias("captured"))
+            .join(parts, "capture_id", "left").join(originals, "sought", "left")
             .select("capture_id", "captured", F.coalesce("requests", F.array()).alias("requests"), F.coalesce("metadata", F.array()).alias("metadata"), "original"))
