@@ -17,7 +17,7 @@ from jobsift.sources.tables import read_table
 LEAST_LANGUAGE_SCORE = 0.5
 #: Texts in a language of the labelled documents stay below 0.95, those in others
 #: and random letters lie above 1.2.
-MOST_LANGUAGE_SURPRISE = 1.1
+MOST_LANGUAGE_SURPRISE = 1.2
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
