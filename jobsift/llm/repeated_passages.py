@@ -153,12 +153,14 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     text = F.col(text_col).cast("string")
     last = F.shiftright(F.xxhash64(text), 2).bitwiseAND(F.lit((1 << 61) - 1)) + F.lit(1 << 62)
-    docs = docs.withColumn("_id", F.coalesce(F.col(id_col).cast("long"), last))
-    chunks = (docs.select(F.col("_id").alias("id"), text.alias("text")).mapInArrow(_chunk, "id long, chunks array<long>")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col(id_col).cast("long"), last).alias("id"), text.alias("text"))
+    chunks = (rows.select("id", "text").mapInArrow(_chunk, "id long, chunks array<long>")
               .select("id", F.explode(F.array_distinct("chunks")).alias("chunk")))
     firsts = chunks.groupBy("chunk").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").drop("last")
-    repeated = chunks.join(firsts, "chunk").filter("id > first").groupBy(F.col("id").alias("_id")).agg(F.collect_set("chunk").alias("_repeated"))
+    repeated = chunks.join(firsts, "chunk").filter("id > first").groupBy("id").agg(F.collect_set("chunk").alias("repeated"))
     # What is deleted grows with the corpus, so it is never broadcast.
-    return (docs.join(repeated.hint("merge"), "_id", "left").withColumn("_rest", F.arrow_udf(_without, "string")(text, F.col("_repeated")))
-            .withColumn("bytes_removed", F.coalesce(F.octet_length(text) - F.octet_length("_rest"), F.lit(0)))
-            .withColumn(text_col, F.col("_rest")).drop("_id", "_repeated", "_rest"))
+    text = F.col("row")[text_col].cast("string")
+    left = (rows.drop("text").join(repeated.hint("merge"), "id", "left")
+            .select("row", F.arrow_udf(_without, "string").asNondeterministic()(text, F.col("repeated")).alias("rest")))
+    return left.select(*((F.col("rest") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c != "bytes_removed"),
+                       F.coalesce(F.octet_length(text) - F.octet_length("rest"), F.lit(0)).alias("bytes_removed"))

@@ -143,8 +143,9 @@ def test_every_passage_of_fifty_words_is_found():
 def test_passages_of_odd_rows(spark):
     text = words(random.Random(9), 80)
     rows = [(1, text), (1, text), (2, None), (3, ""), (None, text), (4, "é" * 50_000), (5, "short")]
-    docs = spark.createDataFrame([(*r, "k") for r in rows], "doc_id long, text string, bytes_removed string")
+    docs = spark.createDataFrame([(*r, "k", "mine") for r in rows], "doc_id long, text string, bytes_removed string, _id string")
     got = repeated_passages.drop_repeated_passages(docs).collect()
+    assert {r._id for r in got} == {"mine"}
     assert sum(r.text == text for r in got) == 2 and len(got) == len(rows)
     assert {r.doc_id: r.bytes_removed for r in got if r.doc_id in (1, 2, 3, 5)} == {1: 0, 2: 0, 3: 0, 5: 0}
     assert [r.bytes_removed for r in got if r.doc_id is None][0] == pytest.approx(len(text.encode()), abs=150)
