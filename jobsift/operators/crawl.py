@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift import schema
@@ -71,3 +71,25 @@ def crawl_yield(targets: DataFrame, pages: DataFrame, cards: DataFrame, store: D
     counts = ["pages", "cards", "distinct_ids", "with_description", "unstored_ids"]
     return out.select("target_id", "search_term", "search_location",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+def crawl_gaps(cards: DataFrame) -> DataFrame:
+    """What each capture of a result page adds to the capture before.
+
+    ``cards`` has ``url``, ``fetched_at`` and ``job_ID``, one row per card.  One row
+    per url and time with at least one posting: ``previous_at``, the number of
+    ``postings``, of ``new_postings`` that no earlier capture shows and of those
+    ``kept`` from the capture just before, and whether there is a ``gap``: nothing
+    was kept, so postings in between may be lost.
+    """
+    shown = cards.filter("job_ID <> ''").select("url", "fetched_at", "job_ID").distinct()
+    seen = F.lag("fetched_at").over(Window.partitionBy("url", "job_ID").orderBy("fetched_at"))
+    # Postings last seen at the latest of these times are kept, if that was the capture before.
+    captures = (shown.withColumn("seen", seen).groupBy("url", "fetched_at", "seen").agg(F.count("*").alias("n"))
+                .groupBy("url", "fetched_at").agg(F.sum("n").alias("postings"), F.sum(F.when(F.col("seen").isNull(), F.col("n")).otherwise(0)).alias("new_postings"),
+                                                  F.max(F.struct("seen", "n")).alias("latest")))
+    previous = F.lag("fetched_at").over(Window.partitionBy("url").orderBy("fetched_at"))
+    kept = F.when(F.col("latest.seen") == F.col("previous_at"), F.col("latest.n")).otherwise(0)
+    return (captures.withColumn("previous_at", previous).withColumn("kept", kept)
+            .select("url", "fetched_at", "previous_at", "postings", "new_postings", "kept",
+                    (F.col("previous_at").isNotNull() & (F.col("kept") == 0)).alias("gap")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift import schema
-from jobsift.operators import cleaning, ingest
+from jobsift.operators import cleaning, ingest, refresh
 from jobsift.plans.postings import (CLEAN_POSTINGS_SQL, MAX_LENGTHS_SQL, NEW_POSTINGS_SQL, NORMALIZE_SQL,
                                     PARSED_TIME_SQL)
 from jobsift.session import work_path
@@ -240,3 +240,36 @@ def write_postings_csv(spark: SparkSession, data_dir: str, batch_id: int | None
     folder = work_path(spark, "staging")
     staging.write_postings_csv(raw.filter(F.col("batch_id") == F.lit(batch)), folder)
     return staging.read_postings_csv(spark, folder).rows
+
+
+def refresh_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored postings brought up to date with their newest staged sighting, written
+    as a new store; returns its rows and which of them changed."""
+    rows = materialize(spark, refresh.refresh_store(_store_df(spark, data_dir), _raw(spark, data_dir)), "refreshed")
+    PostingStore.create(spark, work_path(spark, "refreshed-store"), rows)
+    return rows
+
+
+REFRESH_STORE_SQL = f"""
+WITH r AS (SELECT *, {PARSED_TIME_SQL} AS t FROM raw_postings),
+v AS (
+  SELECT * FROM (
+    SELECT job_ID, {NORMALIZE_SQL.format(c="job_title")} AS job_title, {NORMALIZE_SQL.format(c="company")} AS company,
+           {NORMALIZE_SQL.format(c="coalesce(location, 'Unknown')")} AS location, job_link,
+           replace(coalesce(salary, 'Not provided'), '$', '') AS salary,
+           {NORMALIZE_SQL.format(c="coalesce(job_description, 'Not provided')")} AS job_description, category, t AS timeScraped,
+           location IS NOT NULL AS has_location, salary IS NOT NULL AS has_salary, job_description IS NOT NULL AS has_description,
+           row(job_title IS NULL, job_title, company IS NULL, company, location IS NULL, location, job_link IS NULL, job_link, salary IS NULL, salary,
+               job_description IS NULL, job_description, category IS NULL, category, timeScraped) AS raw_order
+    FROM r WHERE t IS NOT NULL AND job_title IS NOT NULL AND company IS NOT NULL AND starts_with(job_link, '/')) c
+  WHERE {MAX_LENGTHS_SQL}
+  QUALIFY row_number() OVER (PARTITION BY job_ID ORDER BY timeScraped DESC, raw_order) = 1),
+j AS (SELECT s.*, v AS seen, coalesce(v.timeScraped > CAST(s.timeScraped AS TIMESTAMP), false) AS refreshed FROM posting_store s LEFT JOIN v ON s.job_ID = v.job_ID)
+SELECT job_ID, CASE WHEN refreshed THEN seen.job_title ELSE job_title END AS job_title, CASE WHEN refreshed THEN seen.company ELSE company END AS company,
+       CASE WHEN refreshed AND seen.has_location THEN seen.location ELSE location END AS location,
+       CASE WHEN refreshed THEN seen.job_link ELSE job_link END AS job_link,
+       CASE WHEN refreshed AND seen.has_salary THEN seen.salary ELSE salary END AS salary,
+       CASE WHEN refreshed AND seen.has_description THEN seen.job_description ELSE job_description END AS job_description, category,
+       CASE WHEN refreshed THEN seen.timeScraped ELSE CAST(timeScraped AS TIMESTAMP) END AS timeScraped, refreshed
+FROM j
+"""

@@ -84,6 +84,14 @@ def pages_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*schema.POSTING_COLUMNS)
 
 
+def crawl_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captures of result pages that came too late to share a posting with the one before."""
+    captures = read_table(spark, data_dir, "search_captures")
+    # Cards carry their page's category; the url takes its place.
+    cards = html_pages.extract_cards(captures.withColumn("category", F.col("url")))
+    return crawl.crawl_gaps(cards.select(F.col("category").alias("url"), F.col("timeScraped").alias("fetched_at"), "job_ID"))
+
+
 def crawl_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each crawl target yields, from pages to postings not yet stored."""
     search, detail = _pages(spark, data_dir)

@@ -11,7 +11,7 @@ import pytest
 from jobsift.session import build_session
 
 TABLES = ["crawl_targets", "search_pages", "detail_pages", "raw_postings", "posting_store",
-          "resumes", "match_requests", "stopwords", "lexicon"]
+          "resumes", "match_requests", "stopwords", "lexicon", "tagged_sentences", "searches"]
 
 
 def data_root() -> str:

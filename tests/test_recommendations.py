@@ -1,4 +1,4 @@
-"""Recommended postings, against SQL over all pairs."""
+"""Found and recommended postings, against SQL over all pairs and held-out applications."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from jobsift.operators import similar
+from jobsift.operators import recommend, related, search, similar
 from jobsift.plans import recommendations
-from tests.compare import duck_rows, spark_rows
+from jobsift.sources.tables import read_table
+from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck
 
 
@@ -36,3 +37,68 @@ def test_blocks_hide_no_similar_posting(spark, monkeypatch):
     monkeypatch.setattr(similar, "MOST_BOUNDS", 5)
     assert in_blocks == pytest.approx({(r[0], r[1]): r[3] for r in similar.similar_postings(keywords, 5).collect()})
     assert similar.similar_postings(keywords.filter(F.lit(False))).collect() == []
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "sf001", "odd"])
+def test_related_keywords(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = recommendations.related_keywords(spark, data_dir)
+    assert_same_rows(spark_rows(got), duck_rows(duck(data_dir), recommendations.RELATED_KEYWORDS_SQL, got.columns))
+    lifts = {(r.keyword, r.related): (r.together, r.lift) for r in got.collect()}
+    assert all(lifts[b, a] == lift for (a, b), lift in lifts.items())
+
+
+def test_related_keywords_at_the_threshold(spark):
+    rows = [(f"j{i:03}", ["a", "b", "b", ""] if i < 2 else ["c", "a"] if i == 2 else []) for i in range(200)]
+    found = related.related_keywords(spark.createDataFrame(rows, "job_ID string, keywords array<string>")).collect()
+    assert {(r.keyword, r.related, r.together) for r in found} == {("a", "b", 2), ("b", "a", 2)}
+    assert related.related_keywords(spark.createDataFrame([], "job_ID string, keywords array<string>")).collect() == []
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "sf001", "odd"])
+def test_search_postings(spark, request, folder, monkeypatch):
+    monkeypatch.setattr(search, "BLOCK", 100)
+    data_dir = request.getfixturevalue(folder)
+    got = recommendations.search_postings(spark, data_dir)
+    expected = duck_rows(duck(data_dir), recommendations.SEARCH_POSTINGS_SQL, got.columns)
+    got = spark_rows(got)
+    # Scores that round differently may swap two ranks.
+    assert len(got) == len(expected) and len(set(got) - set(expected)) <= 0.001 * len(expected)
+
+
+def test_searches_without_words(spark, sf0001):
+    searches = spark.createDataFrame([(1, None), (2, ""), (3, " +! "), (4, "zzzz"), (5, "Senior senior ANALYST"), (6, "analyst Senior")], "search_id long, query string")
+    store = read_table(spark, sf0001, "posting_store")
+    found = {i: [(r.rank, r.job_ID, r.score) for r in rows] for i in range(1, 7) if (rows := search.search_postings(searches, store).filter(F.col("search_id") == i).orderBy("rank").collect())}
+    assert set(found) == {5, 6} and found[5] == found[6]
+    assert search.search_postings(searches, store.limit(0)).collect() == []
+
+
+def test_recommendations_beat_popular_postings(spark, sf001, monkeypatch):
+    monkeypatch.setattr(recommend, "BLOCK", 50)
+    found = recommendations.recommend_postings(spark, sf001).collect()
+    con = duck(sf001)
+    con.execute(f"CREATE VIEW applications AS SELECT * FROM read_parquet('{sf001}/applications.parquet')")
+    old = set(con.execute("SELECT DISTINCT applicant_id, job_ID FROM applications WHERE applied_at < TIMESTAMPTZ '2024-06-01 00:00:00+00'").fetchall())
+    new = set(con.execute("SELECT DISTINCT applicant_id, job_ID FROM applications WHERE applied_at >= TIMESTAMPTZ '2024-06-01 00:00:00+00'").fetchall())
+    stored = {r[0] for r in con.execute("SELECT job_ID FROM posting_store").fetchall()}
+    draws = {job: 0 for job in stored}
+    for _, job in old:
+        draws[job] = draws.get(job, 0) + 1
+    ranked = sorted(stored, key=lambda job: (-draws[job], job))
+    people = {who for who, _ in old}
+    popular = {(who, job) for who in people for job in [j for j in ranked if (who, j) not in old][:10]}
+    pairs = [(r.applicant_id, r.job_ID) for r in found]
+    assert len(pairs) == len(set(pairs)) == 10 * len(people) and not set(pairs) & old and {job for _, job in pairs} <= stored
+    assert len(set(pairs) & new) >= 1.5 * len(popular & new)
+    by_rank = sorted(found, key=lambda r: (r.applicant_id, r.rank))
+    assert all(a.score >= b.score for a, b in zip(by_rank, by_rank[1:]) if a.applicant_id == b.applicant_id)
+
+
+def test_few_postings_left_to_recommend(spark):
+    at = "timestamp'2024-01-01 00:00:00'"
+    applications = spark.sql(f"SELECT * FROM VALUES (1L, 'a', {at}), (1L, 'a', {at}), (1L, 'gone', {at}), (2L, 'gone', {at}), (3L, 'b', timestamp'2024-07-01 00:00:00') AS t(applicant_id, job_ID, applied_at)")
+    store = spark.createDataFrame([("a",), ("b",), ("c",)], "job_ID string")
+    got = sorted((r.applicant_id, r.job_ID) for r in recommend.recommend_postings(applications, store).collect())
+    assert got == [(1, "b"), (1, "c"), (2, "a"), (2, "b"), (2, "c")]
+    assert recommend.recommend_postings(applications.limit(0), store).collect() == []
