@@ -11,10 +11,11 @@ without a shuffle.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ LONGEST_ENDING = 5
 ENDING_WEIGHT = 0.5
 #: Most distinct (word, tag) pairs a model may hold: it is sent to every task.
 MOST_WORD_TAGS = 1_000_000
+#: Texts that a task tags at a time.
+TEXTS_AT_ONCE = 200
 
 
 class Tagger:
@@ -137,16 +140,24 @@ def train(tagged: DataFrame, folds: int = 0) -> list[Tagger]:
             for left_out in range(max(folds, 1))]
 
 
+def _tagged(models: list[Tagger], sentences: pa.Array, numbers: pa.Array) -> pa.Array:
+    """The tags of some sentences, each by the model of its number."""
+    words, numbers = sentences.to_pylist(), numbers.to_pylist()
+    out: list[list[str] | None] = [None] * len(words)
+    for number in set(numbers):
+        own = [i for i, n in enumerate(numbers) if n == number and words[i] is not None]
+        for i, tags in zip(own, models[number].tag([words[i] for i in own])):
+            out[i] = tags
+    return pa.array(out, pa.list_(pa.string()))
+
+
 def predicted_tags(models: list[Tagger], tokens: Column, model: Column) -> Column:
     """The tags of an array of tokens by the model of the given number."""
-    @F.pandas_udf("array<string>")
-    def tag(sentences: pd.Series, numbers: pd.Series) -> pd.Series:
-        out = pd.Series([None] * len(sentences), index=sentences.index, dtype=object)
-        for number, rows in sentences.groupby(numbers):
-            for i in range(0, len(rows), 500):
-                part = rows.iloc[i:i + 500]
-                out.loc[part.index] = pd.Series(models[number].tag(part.tolist()), index=part.index, dtype=object)
-        return out
+    @F.arrow_udf("array<string>")
+    def tag(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for sentences, numbers in batches:
+            yield pa.concat_arrays([pa.array([], pa.list_(pa.string())), *(
+                _tagged(models, sentences.slice(i, TEXTS_AT_ONCE), numbers.slice(i, TEXTS_AT_ONCE)) for i in range(0, len(sentences), TEXTS_AT_ONCE))])
 
     return tag(tokens, model)
 
