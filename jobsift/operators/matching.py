@@ -231,16 +231,26 @@ def request_errors(requests: DataFrame, resumes: DataFrame, decoded: DataFrame,
 def skill_gaps(requests: DataFrame, store: DataFrame, decoded: DataFrame,
                lexicon: DataFrame, stopwords: DataFrame, k: int = 10, top: int = 20) -> DataFrame:
     """Per readable (resume, category): the non-empty keywords the resume
-    misses among the category's k newest postings, most widespread first."""
-    scored = scored_candidates(requests, store, decoded, lexicon, stopwords, k)
-    missing = scored.select("resume_id", "category", "job_ID",
-                            F.explode("unmatched_keywords").alias("keyword")).filter(F.col("keyword") != "")
-    counts = missing.groupBy("resume_id", "category", "keyword").agg(
-        F.count(F.lit(1)).alias("occurrences"), F.countDistinct("job_ID").alias("postings"))
-    w = Window.partitionBy("resume_id", "category").orderBy(
-        F.col("postings").desc(), F.col("occurrences").desc(), F.col("keyword").asc())
-    return (counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
-            .select("resume_id", "category", F.col("rank").cast("int"), "keyword", "occurrences", "postings"))
+    misses among the category's k newest postings, most widespread first.
+
+    A resume misses a keyword in all postings or in none, so occurrences are
+    counted once per category and each resume only filters and sorts that list.
+    """
+    held = extract_keywords(newest_candidates(store, k), lexicon, stopwords).select(
+        "category", "job_ID", F.explode(F.transform("keywords", lambda x: F.lower(x))).alias("keyword")).filter(F.col("keyword") != "")
+    counts = held.groupBy("category", "keyword").agg(F.count(F.lit(1)).alias("occurrences"), F.countDistinct("job_ID").alias("postings"))
+    wanted = counts.groupBy("category").agg(F.collect_list(F.struct("keyword", "occurrences", "postings")).alias("wanted"))
+    texts = decoded.filter(F.col("error").isNull()).groupBy("resume_id").agg(F.collect_list("resume_text").alias("texts"))
+    asked = requests.select("resume_id", "category").distinct().join(texts, "resume_id").join(checked_broadcast(wanted), "category")
+
+    def missed(word: Column) -> Column:
+        times = F.size(F.filter("texts", lambda text: ~text.contains(word["keyword"])))
+        return F.struct((-word["postings"]).alias("postings"), (-word["occurrences"] * times).alias("occurrences"), word["keyword"].alias("keyword"))
+
+    gaps = F.filter(F.transform("wanted", missed), lambda x: x["occurrences"] < 0)
+    return (asked.select("resume_id", "category", F.posexplode(F.slice(F.array_sort(gaps), 1, top)).alias("rank", "x"))
+            .select("resume_id", "category", (F.col("rank") + 1).cast("int").alias("rank"), "x.keyword",
+                    (-F.col("x.occurrences")).alias("occurrences"), (-F.col("x.postings")).alias("postings")))
 
 
 # Whole categories are scored in blocks of so many postings and resumes.
