@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from jobsift.operators import crawl, refresh
 from jobsift.operators.keywords import extract_keywords
 from jobsift.plans import ingest, pages, pos_model
+from jobsift.session import work_path
 from jobsift.sources.html_pages import extract_cards
+from jobsift.sources.store import PostingStore
 from jobsift.sources.tables import read_table
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck
@@ -63,3 +65,21 @@ def test_gap_after_a_posting_returns(spark):
     cards = spark.createDataFrame(rows, "url string, fetched_at int, job_ID string").withColumn("fetched_at", F.timestamp_seconds("fetched_at"))
     got = {tuple(r) for r in crawl.crawl_gaps(cards).collect()}
     assert got == expected_gaps(map(tuple, cards.collect())) and sum(r[-1] for r in got) == 1
+
+
+def test_staged_batches_are_appended_by_moving_their_files(spark):
+    rows = spark.createDataFrame([(f"p{i}", "t", "c", "l", "/x", "s", "d", f"kind {i % 2}: a/b", None, i // 4) for i in range(12)],
+                                 "job_ID string, job_title string, company string, location string, job_link string, salary string, "
+                                 "job_description string, category string, timeScraped timestamp, batch_id long")
+    store = PostingStore(spark, work_path(spark, "store"))
+    added, folders = store.stage_by_batch(rows.coalesce(1))
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("appends", "appends")
+    for batch_id in (1, 0, 2):
+        store.append_staged(folders, batch_id)
+    assert not jobs.getJobIdsForGroup("appends")
+    spark.sparkContext.setJobGroup("reads", "reads")
+    columns = rows.columns
+    for found in (added, store.read(with_batch=True)):
+        assert sorted(map(repr, found.select(columns).collect())) == sorted(map(repr, rows.collect()))
+    assert store.read_category("kind 1: a/b").count() == 6
