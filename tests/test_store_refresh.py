@@ -83,3 +83,15 @@ def test_staged_batches_are_appended_by_moving_their_files(spark):
     for found in (added, store.read(with_batch=True)):
         assert sorted(map(repr, found.select(columns).collect())) == sorted(map(repr, rows.collect()))
     assert store.read_category("kind 1: a/b").count() == 6
+
+
+def test_moved_batches_join_a_written_store_and_leave_its_files(spark, sf0001):
+    stored = read_table(spark, sf0001, "posting_store")
+    store = PostingStore.create(spark, work_path(spark, "store"), stored)
+    before = set(store.read().inputFiles())
+    new = stored.limit(5).withColumn("job_ID", F.concat(F.lit("new "), "job_ID")).withColumn("batch_id", F.lit(3).cast("long"))
+    added, folders = store.stage_by_batch(new)
+    store.append_staged(folders, 3)
+    after = store.read().inputFiles()
+    assert before < set(after) and all("/batch3-" in file for file in set(after) - before)
+    assert store.read().count() == stored.count() + 5 and added.count() == 5
