@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from jobsift.session import reliable_checkpoint
 
-#: Applicants and postings that meet in one task.
-BLOCK = 2000
+#: Applicants that meet in one task, and how many times more postings do.  Every applicant is
+#: sent to each block of postings and back with k of them, every posting to each block of applicants.
+BLOCK, MORE_POSTINGS = 10_000, 5
+#: Applicants that are scored at a time.
+AT_ONCE = 100
 FACTORS, ROUNDS = 16, 10
 #: How much more an application tells than none, and the pull of factors to zero.
 CONFIDENCE, PULL = 10.0, 1.0
@@ -42,11 +45,17 @@ def _best(k: int, applicants: pa.Table, postings: pa.Table) -> pa.Table:
     ids = postings["job_ID"].to_pylist()
     at = {job: i for i, job in enumerate(ids)}
     out: tuple[list, list, list] = [], [], []
-    if len(applicants) and ids:
-        scores = _matrix(applicants["factors"]) @ _matrix(postings["factors"]).T
-        for who, applied, row in zip(applicants["applicant_id"].to_pylist(), applicants["applied"].to_pylist(), scores):
+    offered = _matrix(postings["factors"]).T if ids else None
+    for start in range(0, len(applicants) if ids else 0, AT_ONCE):
+        some = applicants.slice(start, AT_ONCE)
+        scores = _matrix(some["factors"]) @ offered
+        for row, applied in zip(scores, some["applied"].to_pylist()):
             row[[at[job] for job in applied or ()]] = -np.inf
-            best = [i for i in np.argsort(-row, kind="stable")[:k].tolist() if row[i] > -np.inf]
+        # Only scores that reach an applicant's k-th best are sorted.
+        bars = np.partition(scores, -k, axis=1)[:, -k] if k < len(ids) else np.full(len(some), -np.inf)
+        for who, row, bar in zip(some["applicant_id"].to_pylist(), scores, bars):
+            reached = np.flatnonzero((row >= bar) & (row > -np.inf))
+            best = reached[np.argsort(-row[reached], kind="stable")[:k]].tolist()
             out[0].extend([who] * len(best))
             out[1].extend(ids[i] for i in best)
             out[2].extend(row[best].tolist())
@@ -64,7 +73,7 @@ def recommend_postings(applications: DataFrame, store: DataFrame, before: str =
     known = reliable_checkpoint(applications.filter(F.col("applied_at") < F.lit(before.replace(" ", "T") + "Z").cast("timestamp"))
                                 .filter("applicant_id is not null and job_ID is not null").select("applicant_id", "job_ID").distinct())
     applicants, postings = known.select("applicant_id").distinct(), store.select("job_ID").distinct()
-    blocks, parts = (max(1, -(-df.count() // BLOCK)) for df in (postings, applicants))
+    blocks, parts = (max(1, -(-df.count() // size)) for df, size in ((postings, BLOCK * MORE_POSTINGS), (applicants, BLOCK)))
     if known.isEmpty():
         return known.select("applicant_id", F.lit(1).alias("rank"), "job_ID", F.lit(0.0).alias("score"))
     model = ALS(rank=FACTORS, maxIter=ROUNDS, regParam=PULL, alpha=CONFIDENCE, implicitPrefs=True, seed=7, userCol="who", itemCol="what", ratingCol="applied").fit(
