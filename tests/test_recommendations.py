@@ -102,3 +102,14 @@ def test_few_postings_left_to_recommend(spark):
     got = sorted((r.applicant_id, r.job_ID) for r in recommend.recommend_postings(applications, store).collect())
     assert got == [(1, "b"), (1, "c"), (2, "a"), (2, "b"), (2, "c")]
     assert recommend.recommend_postings(applications.limit(0), store).collect() == []
+
+
+def test_postings_are_copied_a_fixed_number_of_times(spark, monkeypatch):
+    assert [similar.block_count(n, 1000, 8, 100_000) for n in (0, 1, 2500, 35_000, 700_000, 2_000_000)] == [1, 1, 3, 8, 8, 20]
+    monkeypatch.setattr(similar, "BLOCK_POSTINGS", 5)
+    sent = []
+    explode = F.explode
+    monkeypatch.setattr(similar.F, "explode", lambda x: sent.append(x) or explode(x))
+    keywords = spark.createDataFrame([(f"p{i:03}", [f"k{i % 7}", f"k{i % 11}"]) for i in range(200)], "job_ID string, keywords array<string>")
+    found = similar.similar_postings(keywords, 3)
+    assert found.count() == 600 and "sequence(0, 7)" in str(sent[-1])
