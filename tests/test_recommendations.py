@@ -113,3 +113,14 @@ def test_postings_are_copied_a_fixed_number_of_times(spark, monkeypatch):
     keywords = spark.createDataFrame([(f"p{i:03}", [f"k{i % 7}", f"k{i % 11}"]) for i in range(200)], "job_ID string, keywords array<string>")
     found = similar.similar_postings(keywords, 3)
     assert found.count() == 600 and "sequence(0, 7)" in str(sent[-1])
+
+
+def test_searches_go_to_postings(spark, monkeypatch):
+    """Postings, which are long, are not copied for more searches."""
+    monkeypatch.setattr(search, "BLOCK", 2)
+    met = []
+    monkeypatch.setattr(search, "block_count", lambda *sizes: met.append(similar.block_count(*sizes)) or met[-1])
+    postings = spark.createDataFrame([(f"p{i:02}", "clerk", "Acme", "here", f"word{i % 9} text") for i in range(40)], "job_ID string, job_title string, company string, location string, job_description string")
+    searches = spark.createDataFrame([(i, f"word{i % 9} w{i}") for i in range(30)], "search_id long, query string")
+    found = search.search_postings(searches, postings, 2)
+    assert met == [16, 1] and found.count() == 60
