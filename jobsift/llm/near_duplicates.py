@@ -151,7 +151,7 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 def _confirm(words: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links inside each group of rows with equal (cluster, left, right); the
-    rows come sorted by these."""
+    rows come sorted by these and the id, so links lead to the smallest one."""
     key, ids, sets = None, [], []
 
     def links() -> pa.RecordBatch:
@@ -180,7 +180,7 @@ def _confirmed_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words:
     placed = (clusters.join(blocks, "cluster").withColumn("block", own).withColumn("pair", F.explode(others))
               .select("id", "cluster", "pair.left", "pair.right"))
     keys = ["cluster", "left", "right"]
-    return (placed.join(docs, "id").select(*keys, "id", "text").repartition(*keys).sortWithinPartitions(*keys)
+    return (placed.join(docs, "id").select(*keys, "id", "text").repartition(*keys).sortWithinPartitions(*keys, "id")
             .mapInArrow(lambda batches: _confirm(words, percent, batches), "a long, b long"))
 
 

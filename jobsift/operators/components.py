@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.session import reliable_checkpoint
+from jobsift.session import written
 
 
 def _with_smallest(links: DataFrame) -> DataFrame:
@@ -16,38 +16,47 @@ def _with_smallest(links: DataFrame) -> DataFrame:
     return links.join(least, "node")
 
 
+def _both_ends(links: DataFrame, one: Column, two: Column) -> DataFrame:
+    """Two rows for each link: the structs ``one``, made for its ``node``, and
+    ``two``, made for its ``near``."""
+    return links.select(F.explode(F.array(one, two)).alias("link")).select("link.*")
+
+
 def _large_star(links: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours to the smallest of node and neighbours."""
-    both = links.select("node", "near").union(links.select(F.col("near"), F.col("node")))
+    """Link each node's larger neighbours to the smallest of node and neighbours.
+    Gives no more rows than ``links`` has."""
+    both = _both_ends(links, F.struct("node", "near"), F.struct(F.col("near").alias("node"), F.col("node").alias("near")))
     return (_with_smallest(both).filter("near > node")
-            .select(F.col("near").alias("node"), F.least("node", "least").alias("near")).distinct())
+            .select(F.col("near").alias("node"), F.least("node", "least").alias("near")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    starred = _with_smallest(links)
-    return (starred.select(F.explode(F.array(F.struct("node", F.col("least").alias("near")),
-                                             F.struct(F.col("near").alias("node"), F.col("least").alias("near")))).alias("link"))
-            .select("link.*").filter("node > near").distinct())
+    return (_both_ends(_with_smallest(links), F.struct("node", F.col("least").alias("near")), F.struct(F.col("near").alias("node"), F.col("least").alias("near")))
+            .filter("node > near").distinct())
+
+
+def _all_stars(links: DataFrame) -> bool:
+    """Whether each node has one smaller neighbour, or only larger ones."""
+    ends = _both_ends(links, F.struct("node", F.lit(1).alias("smaller"), F.lit(0).alias("larger")),
+                      F.struct(F.col("near").alias("node"), F.lit(0).alias("smaller"), F.lit(1).alias("larger")))
+    counts = ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return not counts.agg(F.max(F.expr("smaller > 1 or smaller + larger > 1"))).first()[0]
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """(node, component) for every node of ``links``: the component is the
     smallest node that can be reached.
 
-    Alternates the large-star and small-star steps until the links no longer
-    change; each then leads straight to the smallest node.  Links with NULL
+    Alternates the large-star and small-star steps until every link leads
+    straight to the smallest node.  ``links`` is computed once.  Links with NULL
     ends are ignored; a node linked only with itself is its own component.
     """
     ends = links.select(F.col(left).alias("a"), F.col(right).alias("b")).dropna()
-    links = reliable_checkpoint(ends.filter("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")).distinct())
-    alone = ends.filter("a = b").select(F.col("a").alias("node"))
-    state = None
-    while True:
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
-        links = reliable_checkpoint(_small_star(_large_star(links)))
+    ends = written(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")).distinct(), "links")
+    alone = ends.filter("node = near").select("node")
+    links = ends.filter("node <> near")
+    while not _all_stars(links):
+        links = written(_small_star(_large_star(links)), "links")
     roots = links.select(F.col("near").alias("node")).union(alone).distinct().join(links.select("node"), "node", "left_anti")
     return links.select("node", F.col("near").alias("component")).union(roots.select("node", F.col("node").alias("component")))

@@ -76,3 +76,16 @@ def test_components_of_paths_stars_and_loops(spark):
     rng.shuffle(links)
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect())
     assert got == {**{i: 100 for i in range(100, 161)}, **{x: 7 for x in [7, *range(200, 230)]}, 5: 5, 3: 2, 2: 2}
+
+
+def test_links_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    links = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (8, 8)], "a long, b long").mapInArrow(counted, "a long, b long")
+    assert dict(connected_components(links, "a", "b").collect()) == {1: 1, 2: 1, 3: 1, 4: 1, 8: 8}
+    assert seen.value == 4
